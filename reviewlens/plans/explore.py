@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import explore
+from ..operators import explore, similarity
 from . import base
 from .cleaning import CLEAN_ROWS_SQL
 
@@ -194,3 +194,67 @@ RATING_MATRIX_SQL = (
     + "SELECT reviewerID, asin, avg(rating) AS rating FROM clean WHERE NOT isnan(rating) GROUP BY reviewerID, asin"
 )
 
+
+
+HOT_PRODUCT = "B004TQ7ZKM"
+
+
+def product_ratings(spark: SparkSession, root: str, item: str = HOT_PRODUCT) -> DataFrame:
+    """One product's rating from each reviewer who rated it."""
+    return similarity.product_ratings(explore.rating_matrix(base.clean(spark, root)), item)
+
+
+PRODUCT_RATINGS_SQL = (
+    CLEAN_ROWS_SQL
+    + f"SELECT reviewerID, avg(rating) AS rating FROM clean WHERE asin = '{HOT_PRODUCT}' GROUP BY reviewerID"
+)
+
+
+def similar_products(spark: SparkSession, root: str, item: str = HOT_PRODUCT) -> DataFrame:
+    """Products whose ratings correlate with ``item``'s over shared reviewers."""
+    return similarity.similar_products(explore.rating_matrix(base.clean(spark, root)), item)
+
+
+SIMILAR_PRODUCTS_SQL = (
+    CLEAN_ROWS_SQL
+    + f""",
+m AS (SELECT reviewerID, asin, avg(rating) AS rating FROM clean GROUP BY reviewerID, asin),
+a AS (SELECT reviewerID, rating AS x FROM m WHERE asin = '{HOT_PRODUCT}'),
+s AS (SELECT m.asin, count(*) AS n, sum(x) AS sx, sum(m.rating) AS sy, sum(x * x) AS sxx,
+             sum(m.rating * m.rating) AS syy, sum(x * m.rating) AS sxy
+      FROM m JOIN a USING (reviewerID) GROUP BY m.asin)
+SELECT asin, (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) AS correlation, n AS n_common
+FROM s WHERE n * sxx - sx * sx > 1e-9 * n * sxx AND n * syy - sy * sy > 1e-9 * n * syy"""
+)
+
+
+def co_rating_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products rated by the same reviewers, with the shared count."""
+    return similarity.co_rating_pairs(explore.rating_matrix(base.clean(spark, root)))
+
+
+CO_RATING_PAIRS_SQL = (
+    CLEAN_ROWS_SQL
+    + """,
+m AS (SELECT DISTINCT reviewerID, asin FROM clean)
+SELECT a.asin AS asin_a, b.asin AS asin_b, count(*) AS n_common
+FROM m a JOIN m b ON a.reviewerID = b.reviewerID AND a.asin < b.asin GROUP BY 1, 2"""
+)
+
+
+def product_neighbors(spark: SparkSession, root: str, k: int = 40) -> DataFrame:
+    """Each product's ``k`` most similar products by mean squared rating difference."""
+    return similarity.product_neighbors(explore.rating_matrix(base.clean(spark, root)), k)
+
+
+PRODUCT_NEIGHBORS_SQL = (
+    CLEAN_ROWS_SQL
+    + """,
+m AS (SELECT reviewerID, asin, avg(rating) AS rating FROM clean GROUP BY reviewerID, asin),
+p AS (SELECT a.asin AS asin, b.asin AS neighbor, 1.0 / (1.0 + avg((a.rating - b.rating) ^ 2)) AS sim,
+             count(*) AS n_common
+      FROM m a JOIN m b ON a.reviewerID = b.reviewerID AND a.asin <> b.asin GROUP BY 1, 2)
+SELECT asin, rank, neighbor, sim, n_common FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin ORDER BY round(sim, 12) DESC, neighbor) AS INTEGER) AS rank
+  FROM p) WHERE rank <= 40"""
+)

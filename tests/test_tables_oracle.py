@@ -44,3 +44,37 @@ def test_job_matches_sql(spark, name, job, sql, scale):
 
     root = os.path.join(data_root(), scale)
     assert_same(job(spark, root), duck(root), sql)
+
+
+SIMILARITY_CASES = [
+    ("product_ratings", explore.product_ratings, explore.PRODUCT_RATINGS_SQL),
+    ("similar_products", explore.similar_products, explore.SIMILAR_PRODUCTS_SQL),
+    ("co_rating_pairs", explore.co_rating_pairs, explore.CO_RATING_PAIRS_SQL),
+    ("product_neighbors", explore.product_neighbors, explore.PRODUCT_NEIGHBORS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SIMILARITY_CASES, ids=[c[0] for c in SIMILARITY_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similarity_matches_sql(spark, name, job, sql, scale):
+    import os
+
+    from .conftest import data_root
+
+    root = os.path.join(data_root(), scale)
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def test_salted_self_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.joins import salted_self_join
+
+    # One hot key holding most rows, plus ordinary keys and a null key.
+    rows = [("hot", i) for i in range(300)] + [("k1", 1), ("k1", 2), ("k2", 3), (None, 4)]
+    df = spark.createDataFrame(rows, "key string, x int")
+    a = df.select("key", F.col("x").alias("xa"))
+    b = df.select("key", F.col("x").alias("xb"))
+    salted = salted_self_join(a, b, "key", ["xa"], ["xb"], rows_per_task=16)
+    plain = a.join(b, "key")
+    assert sorted(salted.collect()) == sorted(plain.collect())
