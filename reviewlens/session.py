@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,4 +41,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the saved copy."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    # Fresh column identities, so the saved copy can be joined with other
+    # tables derived from the same source without ambiguity.
+    return saved.select(*[F.col(f"`{c}`").alias(c) for c in saved.columns])
