@@ -208,3 +208,27 @@ def rating_matrix(ratings: DataFrame, user: str = "reviewerID", item: str = "asi
     return ratings.where(F.col(rating).isNotNull() & ~F.isnan(rating)).groupBy(user, item).agg(
         F.avg(rating).alias(rating)
     )
+
+
+def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct reviewers per product with HyperLogLog++ sketches: a fixed
+    few kilobytes per product, merged map-side, so a hot product costs no more
+    than any other.  Relative standard deviation ``rsd``; small counts are exact."""
+    return (
+        reviews.where(F.col("asin").isNotNull())
+        .groupBy("asin")
+        .agg(F.approx_count_distinct("reviewerID", rsd=rsd).cast("bigint").alias("n_reviewers_est"))
+    )
+
+
+def approx_length_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of review length per rating from mergeable
+    quantile summaries (rank error at most 1 / ``accuracy``); counts are exact."""
+    q = F.percentile_approx("rev_len", [0.5, 0.9, 0.99], accuracy)
+    return clean.groupBy("rating").agg(F.count(F.lit(1)).alias("n_reviews"), q.alias("__q")).select(
+        "rating",
+        "n_reviews",
+        F.col("__q")[0].cast("int").alias("q50"),
+        F.col("__q")[1].cast("int").alias("q90"),
+        F.col("__q")[2].cast("int").alias("q99"),
+    )

@@ -258,3 +258,13 @@ SELECT asin, rank, neighbor, sim, n_common FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY asin ORDER BY round(sim, 12) DESC, neighbor) AS INTEGER) AS rank
   FROM p) WHERE rank <= 40"""
 )
+
+
+def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct reviewers per product (HyperLogLog++)."""
+    return explore.approx_distinct_reviewers(base.reviews(spark, root))
+
+
+def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate review-length quantiles per star rating."""
+    return explore.approx_length_quantiles(base.clean(spark, root))

@@ -78,3 +78,50 @@ def test_salted_self_join_equals_plain_join(spark):
     salted = salted_self_join(a, b, "key", ["xa"], ["xb"], rows_per_task=16)
     plain = a.join(b, "key")
     assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_reviewers_within_error(spark, scale):
+    import os
+
+    from .conftest import data_root
+
+    root = os.path.join(data_root(), scale)
+    est = {r.asin: r.n_reviewers_est for r in explore.approx_distinct_reviewers(spark, root).collect()}
+    exact = dict(
+        duck(root).execute(
+            "SELECT asin, count(DISTINCT reviewerID) FROM reviews WHERE asin IS NOT NULL GROUP BY asin"
+        ).fetchall()
+    )
+    assert set(est) == set(exact)
+    close = 0
+    for asin, n in exact.items():
+        err = abs(est[asin] - n) / max(n, 1)
+        assert err <= 0.25
+        close += err <= 0.10
+    assert close >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_length_quantiles_within_rank_error(spark, scale):
+    import os
+
+    from .conftest import data_root
+    from reviewlens.plans.cleaning import CLEAN_ROWS_SQL
+
+    root = os.path.join(data_root(), scale)
+    con = duck(root)
+    lens = {}
+    for rating, rev_len in con.execute(CLEAN_ROWS_SQL + "SELECT rating, rev_len FROM clean").fetchall():
+        lens.setdefault(rating, []).append(rev_len)
+    got = explore.approx_length_quantiles(spark, root).collect()
+    assert {r.rating for r in got} == set(lens)
+    for r in got:
+        values = sorted(lens[r.rating])
+        n = len(values)
+        assert r.n_reviews == n
+        for p, q in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            lo = sum(v < q for v in values)
+            hi = sum(v <= q for v in values)
+            # Some rank of q among the values lies within 0.01 n of p n.
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
