@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import JOINED_COLUMNS
+from ..session import cut_lineage
 
 
 def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,20 +35,18 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 def hot_keys(anchors: DataFrame, partners: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows on either side, with the number of
-    buckets each side is cut into.  At most ``rows / rows_per_task`` keys qualify,
-    which bounds the result and makes it safe to broadcast."""
-    one = F.lit(1)
-    ca = anchors.groupBy(key).agg(F.count(one).alias("__a"))
-    cp = partners.groupBy(key).agg(F.count(one).alias("__p"))
+    buckets each side is cut into.  One aggregation over the key column of both
+    sides; at most ``rows / rows_per_task`` keys qualify."""
+    one, zero = F.lit(1), F.lit(0)
+    sides = anchors.select(key, one.alias("__a"), zero.alias("__p")).unionByName(
+        partners.select(key, zero.alias("__a"), one.alias("__p"))
+    )
     r = F.lit(rows_per_task)
-    return (
-        ca.join(cp, key, "inner")
-        .where((F.col("__a") > r) | (F.col("__p") > r))
-        .select(
-            key,
-            F.ceil(F.col("__a") / r).cast("int").alias("__ba"),
-            F.ceil(F.col("__p") / r).cast("int").alias("__bp"),
-        )
+    counts = sides.groupBy(key).agg(F.sum("__a").alias("__a"), F.sum("__p").alias("__p"))
+    return counts.where((F.col("__a") > r) | (F.col("__p") > r)).select(
+        key,
+        F.ceil(F.col("__a") / r).cast("int").alias("__ba"),
+        F.ceil(F.col("__p") / r).cast("int").alias("__bp"),
     )
 
 
@@ -68,9 +67,15 @@ def salted_self_join(
     ``rows_per_task`` rows of either side for that key.  Ordinary keys use bucket
     (0, 0) and join as usual.  The result is exactly the unsalted join.
     """
-    total = anchors.count() + partners.count()
-    threshold = max(rows_per_task, math.ceil(total / max_hot_keys))
-    hot = F.broadcast(hot_keys(anchors, partners, key, threshold))
+    threshold = rows_per_task
+    while True:
+        hot = cut_lineage(hot_keys(anchors, partners, key, threshold))
+        n_hot = hot.count()
+        if n_hot <= max_hot_keys:
+            break
+        # Too many hot keys to broadcast: raise the bucket size until the list is bounded.
+        threshold = threshold * math.ceil(n_hot / max_hot_keys + 1)
+    hot = F.broadcast(hot)
 
     def bucket(cols, n):
         return F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), n).cast("int"))
