@@ -23,6 +23,12 @@ def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index
     ``order`` must be a total order (break ties with key columns) for the
     numbering to be repeatable.
     """
+    return global_index_and_count(df, order, index_col)[0]
+
+
+def global_index_and_count(df: DataFrame, order: Sequence[Column], index_col: str = "index") -> tuple[DataFrame, int]:
+    """``global_index`` plus the row count, read from the per-partition counts
+    rather than from another pass over the data."""
     order = list(order)
     ranged = (
         df.repartitionByRange(*order)
@@ -36,12 +42,14 @@ def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index
     )
     # One row per partition: a bounded table, so the running sum and the broadcast are cheap.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    return (
+    offsets = cut_lineage(per_part.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0))))
+    total = offsets.agg(F.sum("__n")).first()[0] or 0
+    indexed = (
         ranged.join(F.broadcast(offsets), "__part")
         .withColumn(index_col, F.col("__start") + F.col("__pos") - F.col("__first"))
         .drop("__part", "__pos", "__n", "__first", "__start")
     )
+    return indexed, int(total)
 
 
 def category_codes(df: DataFrame, col: str, code_col: str | None = None) -> DataFrame:

@@ -203,11 +203,17 @@ def key_conflicts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_matrix(ratings: DataFrame, user: str = "reviewerID", item: str = "asin", rating: str = "rating") -> DataFrame:
-    """Long-form user x item matrix; repeated ratings of a pair are averaged."""
-    return ratings.where(F.col(rating).isNotNull() & ~F.isnan(rating)).groupBy(user, item).agg(
-        F.avg(rating).alias(rating)
-    )
+def rating_matrix(
+    ratings: DataFrame, user: str = "reviewerID", item: str = "asin", rating: str = "rating", items=None
+) -> DataFrame:
+    """Long-form user x item matrix; repeated ratings of a pair are averaged.
+
+    With ``items`` (a given list of item ids) the matrix is pivoted to one column
+    per listed item, null where unrated; the list bounds the width."""
+    rated = ratings.where(F.col(rating).isNotNull() & ~F.isnan(rating))
+    if items is not None:
+        return rated.where(F.col(item).isin(list(items))).groupBy(user).pivot(item, list(items)).avg(rating)
+    return rated.groupBy(user, item).agg(F.avg(rating).alias(rating))
 
 
 def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:

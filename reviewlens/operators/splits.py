@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import TWO_TO_32, md5_prefix
-from .encoding import global_index
+from .encoding import global_index_and_count
 
 
 def key_hash(seed, keys: Sequence[str]):
@@ -36,11 +36,12 @@ def random_split(
     return df.withColumn("split", F.when(h < F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
 
 
-def ranked(df: DataFrame, keys: Sequence[str], seed) -> DataFrame:
-    """Add ``__rank``: the 0-based position of each row ordered by (hash, keys)."""
+def ranked(df: DataFrame, keys: Sequence[str], seed) -> tuple[DataFrame, int]:
+    """Add ``__rank``: the 0-based position of each row ordered by (hash, keys); also
+    return the row count."""
     hashed = df.withColumn("__h", key_hash(seed, keys))
-    out = global_index(hashed, [F.col("__h").asc()] + [F.col(k).asc() for k in keys], "__rank")
-    return out.drop("__h")
+    out, n = global_index_and_count(hashed, [F.col("__h").asc()] + [F.col(k).asc() for k in keys], "__rank")
+    return out.drop("__h"), n
 
 
 def train_test_split(
@@ -54,9 +55,8 @@ def train_test_split(
     test, the rest train.  With ``k`` also add ``fold``: the training rows' position
     in the same order modulo ``k`` (null for test rows)."""
     keys = list(keys)
-    n = df.count()
+    out, n = ranked(df, keys, seed)
     n_test = math.ceil(n * test_size)
-    out = ranked(df, keys, seed)
     out = out.withColumn("split", F.when(F.col("__rank") < n_test, F.lit("test")).otherwise(F.lit("train")))
     if k is not None:
         out = out.withColumn(
@@ -67,5 +67,5 @@ def train_test_split(
 
 def kfold(df: DataFrame, keys: Sequence[str] = ("asin", "reviewerID"), k: int = 3, seed: int = 0) -> DataFrame:
     """Add ``fold`` in 0..k-1: rows in (hash, keys) order numbered modulo ``k``."""
-    out = ranked(df, list(keys), seed)
+    out, _ = ranked(df, list(keys), seed)
     return out.withColumn("fold", F.pmod(F.col("__rank"), F.lit(k)).cast("int")).drop("__rank")

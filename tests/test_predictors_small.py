@@ -59,3 +59,15 @@ def test_similar_products(spark, train):
     assert got["A"] == pytest.approx(1.0)
     assert got["B"] == pytest.approx(0.981981, abs=1e-6)
     assert got["C"] == pytest.approx(-0.957841, abs=1e-6)
+
+
+def test_co_ratings_and_wide_matrix(spark, train):
+    from reviewlens.operators import explore
+
+    pairs = similarity.co_ratings(train, on="user", anchor="A")
+    got = sorted((r.user, r.item_b) for r in pairs.collect())
+    expected = sorted((u, i) for u, items in RATINGS.items() if "A" in items for i in items)
+    assert got == expected
+    wide = explore.rating_matrix(train, "user", "item", "rating", items=["A", "E"]).collect()
+    by_user = {r.user: (r.A, r.E) for r in wide}
+    assert by_user["u4"] == (4.0, 5.0) and by_user["u1"] == (5.0, None)
