@@ -58,7 +58,10 @@ def _bin_expr(x, lo, hi, bins: int):
 def _range(stats: DataFrame, col: str) -> tuple[float, float]:
     """Histogram range of ``col``: its min and max, widened by 0.5 when they are equal."""
     row = stats.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
+    return _widened(row["lo"], row["hi"])
+
+
+def _widened(lo, hi) -> tuple[float, float]:
     if lo is None:
         return 0.0, 1.0
     lo, hi = float(lo), float(hi)
@@ -93,11 +96,16 @@ def histogram(stats: DataFrame, col: str, bins: int = 30, count_name: str = "n_p
 def rating_vs_popularity(stats: DataFrame, bins: int = 30) -> DataFrame:
     """Joint counts of products per (n_ratings bin, mean_rating bin) with the overall
     Pearson correlation of the two (null when either is constant)."""
-    xlo, xhi = _range(stats, "n_ratings")
-    ylo, yhi = _range(stats, "mean_rating")
     x = F.col("n_ratings").cast("double")
     y = F.col("mean_rating").cast("double")
-    r = stats.agg(pearson(x, y).alias("r")).first()["r"]
+    # Ranges of both axes and the correlation in one pass.
+    m = stats.agg(
+        F.min(x).alias("xlo"), F.max(x).alias("xhi"), F.min(y).alias("ylo"), F.max(y).alias("yhi"),
+        pearson(x, y).alias("r"),
+    ).first()
+    xlo, xhi = _widened(m["xlo"], m["xhi"])
+    ylo, yhi = _widened(m["ylo"], m["yhi"])
+    r = m["r"]
     grid = (
         stats.select(
             _bin_expr(x, F.lit(xlo), F.lit(xhi), bins).alias("x_bin"),
