@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,13 @@ def als_recommend_from_table(spark: SparkSession, root: str, n: int = 10, target
 ALS_GRID = [(rank, reg, it) for rank in (5, 10, 15) for reg in (0.01, 0.02, 0.04) for it in (10, 20, 30)]
 
 
-def als_grid_search(spark: SparkSession, root: str, grid=None, target: str | None = None) -> DataFrame:
+def als_grid_search(
+    spark: SparkSession, root: str, grid=None, target: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Fit ALS over the rank x reg x iterations grid on the integer rating files and
     mark the point with the lowest validation RMSE.  Bad lines are quarantined and
-    the chosen model's recommendations are written beside the scores."""
+    the chosen model's recommendations are written beside the scores.  Up to
+    ``parallelism`` grid points are fitted at once as concurrent Spark jobs."""
     grid = grid or ALS_GRID
     target = target or work_dir(spark, "als_grid")
     lines = load(spark, root, "rating_lines")
@@ -92,12 +97,19 @@ def als_grid_search(spark: SparkSession, root: str, grid=None, target: str | Non
     )
     train = held.where(F.col("split") == "train").select("user", "item", "rating")
     valid = held.where(F.col("split") == "validation").select("user", "item", "rating")
-    rows = []
-    best = None
-    for idx, (rank, reg, it) in enumerate(grid):
+    train, valid = cut_lineage(train), cut_lineage(valid)
+
+    def score(point):
+        idx, (rank, reg, it) = point
         fit = fz.als_fit(train, rank=rank, max_iter=it, reg=reg, seed=1)
         r, n = metrics.rmse_value(fz.als_predict(fit, valid))
-        rows.append((idx, rank, reg, it, r, n))
+        return (idx, rank, reg, it, r, n), fit
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(score, enumerate(grid)))
+    rows = [row for row, _ in results]
+    best = None
+    for (idx, _, _, _, r, _), fit in results:
         if r is not None and (best is None or r < best[0]):
             best = (r, idx, fit)
     scores = spark.createDataFrame(rows, "grid_index int, rank int, reg double, max_iter int, val_rmse double, n_scored bigint")
@@ -137,15 +149,20 @@ RECOMMENDERS = {
 }
 
 
-def compare_recommenders(spark: SparkSession, root: str, models=None) -> DataFrame:
-    """RMSE of every rating predictor on the one shared holdout."""
+def compare_recommenders(spark: SparkSession, root: str, models=None, parallelism: int = 4) -> DataFrame:
+    """RMSE of every rating predictor on the one shared holdout; up to
+    ``parallelism`` models are fitted at once as concurrent Spark jobs."""
     models = models or RECOMMENDERS
     train, test = train_and_test(spark, root)
     train, test = cut_lineage(train), cut_lineage(test)
-    rows = []
-    for name, model in models.items():
+
+    def score(item):
+        name, model = item
         r, n = metrics.rmse_value(model(train, test))
-        rows.append((name, r, n))
+        return (name, r, n)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(score, models.items()))
     return spark.createDataFrame(rows, "model string, rmse double, n_rows bigint")
 
 

@@ -106,3 +106,14 @@ def test_als_laws(spark):
         assert [g[0] for g in got] == [s[1] for s in scores]
         for (item, score), (neg, _) in zip(got, scores):
             assert score == pytest.approx(-neg, rel=1e-5)
+
+
+def test_als_grid_search_laws(spark):
+    grid = [(5, 0.04, 10), (10, 0.04, 10), (5, 0.01, 10)]
+    scores = factorize.als_grid_search(spark, ROOT, grid=grid).collect()
+    assert [r.grid_index for r in sorted(scores, key=lambda r: r.grid_index)] == [0, 1, 2]
+    assert len({r.n_scored for r in scores}) == 1
+    chosen = [r for r in scores if r.chosen]
+    assert len(chosen) == 1
+    best = min(scores, key=lambda r: (r.val_rmse, r.grid_index))
+    assert chosen[0].grid_index == best.grid_index
