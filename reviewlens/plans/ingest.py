@@ -29,7 +29,7 @@ from ..sources.sinks import read_clean_csv, read_json_lines, write_clean_csv, wr
 from ..sources.tables import load
 from . import base
 
-# Review lines parsed as strict JSON objects (the reference SQL's reading of them).
+# Review lines parsed as strict JSON objects, written in SQL for the tests.
 PARSED_REVIEW_LINES_SQL = """
 parsed AS (
   SELECT source_file, line_no, CAST(json(t) AS JSON) AS j FROM (
