@@ -114,10 +114,14 @@ def read_reviews_inferred(spark: SparkSession, root: str, staging: str | None =
     return read_json_inferred(spark, lines, staging)
 
 
-def write_keyed_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Store the review table keyed by (asin, reviewerID) and return the stored table."""
+def write_keyed_reviews(
+    spark: SparkSession, root: str, target: str | None = None, rejected: str | None = None
+) -> DataFrame:
+    """Store the review table keyed by (asin, reviewerID) and return the stored table.
+    Rows with a null key part are set aside in ``rejected`` and counted."""
     target = target or work_dir(spark, "keyed_reviews")
-    write_keyed_table(base.reviews(spark, root).select(*REVIEW_COLUMNS), target, REVIEW_KEY)
+    rejected = rejected or work_dir(spark, "rejected_reviews")
+    write_keyed_table(base.reviews(spark, root).select(*REVIEW_COLUMNS), target, REVIEW_KEY, rejected_location=rejected)
     return spark.read.parquet(target)
 
 
@@ -151,10 +155,19 @@ def load_separate_tables(
 LOAD_SEPARATE_TABLES_SQL = "WITH" + PARSED_REVIEW_LINES_SQL + _keyed_sql("delivered", REVIEW_COLUMNS)
 
 
-def load_joined_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def load_joined_reviews(
+    spark: SparkSession, root: str, target: str | None = None, report: str | None = None
+) -> DataFrame:
     """Parse review and product lines, join each review with its product rows and
-    store one row per (asin, reviewerID).  Returns the stored table."""
+    store one row per (asin, reviewerID).  Per-file counts of lines read and dropped
+    as unparsable are written to ``report``.  Returns the stored table."""
     target = target or work_dir(spark, "joined_reviews")
+    report = report or work_dir(spark, "joined_reviews_dropped")
+    review_lines = load(spark, root, "review_lines")
+    product_lines = load(spark, root, "product_lines")
+    dropped_line_counts(review_lines, parse_review_json("line").isNotNull()).unionByName(
+        dropped_line_counts(product_lines, parse_product_json("line").isNotNull())
+    ).write.mode("overwrite").parquet(report)
     reviews = review_deliveries(spark, root).select(*REVIEW_COLUMNS)
     products = product_dump(spark, root).select(*PRODUCT_COLUMNS)
     joined = reviews.join(products, "asin", "inner").select(*JOINED_COLUMNS)

@@ -53,15 +53,22 @@ def write_keyed_table(
     time_col: str | None = "unixReviewTime",
     format: str = "parquet",
     sort_by: Sequence[str] | None = None,
+    rejected_location: str | None = None,
     **options,
 ) -> dict[str, int]:
     """Overwrite ``location`` with one row per non-null key and report what was rejected.
 
     With ``time_col`` the latest version of a key wins (null oldest); otherwise, and
-    on ties, the row smallest in the other columns.  Files are range-partitioned
-    and sorted on the key so later scans can skip by key."""
+    on ties, the row smallest in the other columns.  Files are sorted on the key
+    within each partition.  Rows with a null key part are counted and, with
+    ``rejected_location``, set aside there."""
     keys = list(keys)
-    rejected = null_key_rows(df, keys).count()
+    bad = null_key_rows(df, keys)
+    if rejected_location:
+        bad.write.mode("overwrite").format(format).save(rejected_location)
+        rejected = df.sparkSession.read.format(format).load(rejected_location).count()
+    else:
+        rejected = bad.count()
     if time_col:
         keyed = latest_per_key(df, keys, time_col)
     else:
