@@ -169,16 +169,18 @@ def _daily_batch(spark: SparkSession, target: str, delay_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_with_arrival(batch).where(F.col("unixReviewTime").isNotNull())
         marks = _committed(spark, marks_path, batch_id, "__day string, max_time timestamp")
-        before = marks.agg(F.max("max_time")).first()[0]
+        # Instants are compared as epoch microseconds, independent of any time zone.
+        before = marks.agg(F.max(F.unix_micros("max_time"))).first()[0]
         # Latest review time per delivery day in this batch: one row per day.
         per_day = parsed.groupBy("__day").agg(F.max("unixReviewTime").alias("max_time"))
         earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-        latest = F.max("max_time").over(earlier)
+        latest = F.max(F.unix_micros("max_time")).over(earlier)
         if before is not None:
             latest = F.greatest(F.coalesce(latest, F.lit(before)), F.lit(before))
-        marks_now = per_day.withColumn("__wm", latest - F.expr(f"INTERVAL {delay_days} DAYS"))
+        delay = F.lit(delay_days * 86_400_000_000)
+        marks_now = per_day.withColumn("__wm", latest - delay)
         accepted = parsed.join(F.broadcast(marks_now.select("__day", "__wm")), "__day").where(
-            F.col("__wm").isNull() | (F.col("unixReviewTime") >= F.col("__wm"))
+            F.col("__wm").isNull() | (F.unix_micros("unixReviewTime") >= F.col("__wm"))
         )
         counts = accepted.groupBy(utc_date("unixReviewTime").alias("review_day")).agg(
             F.count(F.lit(1)).alias("n_reviews")
