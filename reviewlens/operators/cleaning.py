@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import helpful_flag, is_missing, review_length
 from ..schemas import CLEAN_COLUMNS, REVIEW_KEY
-from .encoding import category_codes
+from .encoding import dense_codes
 from .keyed import latest_per_key
 
 
@@ -60,6 +60,5 @@ def clean_reviews(joined: DataFrame, with_codes: bool = True) -> DataFrame:
     derived = derived.drop("helpful")
     if not with_codes:
         return derived.select(*[c for c in CLEAN_COLUMNS if not c.endswith("_code")])
-    coded = category_codes(derived, "reviewerID", "reviewerID_code")
-    coded = category_codes(coded, "asin", "asin_code")
+    coded = dense_codes(derived, ["reviewerID", "asin"])
     return coded.select(*CLEAN_COLUMNS)

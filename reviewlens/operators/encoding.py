@@ -64,6 +64,28 @@ def category_codes(df: DataFrame, col: str, code_col: str | None = None) -> Data
     return out
 
 
+def dense_codes(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
+    """``category_codes`` for several columns with one distributed sort: the distinct
+    values of all columns, tagged by column, are numbered in (column, value) order
+    and each column's numbers are shifted to start at 0.  Nulls get -1."""
+    cols = list(cols)
+    values = None
+    for k, c in enumerate(cols):
+        v = df.select(F.lit(k).alias("__c"), F.col(c).alias("__v")).where(F.col("__v").isNotNull())
+        values = v if values is None else values.unionByName(v)
+    indexed, _ = global_index_and_count(values.distinct(), [F.col("__c").asc(), F.col("__v").asc()], "__i")
+    # One row per column: a bounded table.
+    starts = indexed.groupBy("__c").agg(F.min("__i").alias("__s"))
+    coded = indexed.join(F.broadcast(starts), "__c").select(
+        "__c", "__v", (F.col("__i") - F.col("__s")).cast("int").alias("__code")
+    )
+    out = df
+    for k, c in enumerate(cols):
+        table = coded.where(F.col("__c") == k).select(F.col("__v").alias(c), F.col("__code").alias(c + suffix))
+        out = out.join(table, c, "left").withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(-1)))
+    return out
+
+
 def frequency_table(df: DataFrame, col: str) -> DataFrame:
     """``(value, n_rows, code)`` for ``col``: codes ordered by frequency descending,
     then value ascending, as a frequency-ordered label indexer assigns them."""
