@@ -117,3 +117,15 @@ def test_als_grid_search_laws(spark):
     assert len(chosen) == 1
     best = min(scores, key=lambda r: (r.val_rmse, r.grid_index))
     assert chosen[0].grid_index == best.grid_index
+
+
+def test_svd_grid_search_laws(spark, holdout):
+    train, test = holdout
+    rows = factorize.svd_grid_search_cv(spark, ROOT).collect()
+    assert sorted(r.grid_index for r in rows) == list(range(27))
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1
+    best = min(rows, key=lambda r: (r.mean_cv_rmse, r.grid_index))
+    assert chosen[0].grid_index == best.grid_index
+    assert all(r.test_rmse is None for r in rows if not r.chosen)
+    assert chosen[0].test_rmse < _mean_rmse(train, test)
