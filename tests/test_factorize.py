@@ -129,3 +129,25 @@ def test_svd_grid_search_laws(spark, holdout):
     assert chosen[0].grid_index == best.grid_index
     assert all(r.test_rmse is None for r in rows if not r.chosen)
     assert chosen[0].test_rmse < _mean_rmse(train, test)
+
+
+def test_recommend_from_table_uses_raw_ids_and_titles(spark):
+    from reviewlens.plans import base
+
+    recs = factorize.als_recommend_from_table(spark, ROOT).collect()
+    assert recs
+    reviewers = {r.reviewerID for r in base.reviews(spark, ROOT).select("reviewerID").distinct().collect()}
+    titles = {
+        r.asin: r.t
+        for r in base.products(spark, ROOT).where("title is not null").groupBy("asin").agg(F.min("title").alias("t")).collect()
+    }
+    by_user = {}
+    for r in recs:
+        assert r.reviewerID in reviewers
+        assert r.title == titles.get(r.asin)
+        by_user.setdefault(r.reviewerID, []).append((r.rank, r.score))
+    for ranked in by_user.values():
+        ranked.sort()
+        assert [k for k, _ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
+        scores = [s for _, s in ranked]
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
