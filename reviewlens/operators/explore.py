@@ -7,10 +7,10 @@ executor before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_missing, rating_class, utc_date
+from ..functions.columns import rating_class, utc_date
 
 
 def rating_distribution(clean: DataFrame) -> DataFrame:
