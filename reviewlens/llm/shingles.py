@@ -58,18 +58,30 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarra
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, and where each text's words begin and the last's end."""
-    inside = ~SPACE[data]
-    joined = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes; none crosses from one text into the next."""
+    joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of byte codes times powers of the base, from which any span's hash follows."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * power_table(int(BASE), len(data)), out=sums[1:])
-    inverse = power_table(pow(int(BASE), -1, 1 << 64), len(data) + 1)
-    return mixed((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    inverse = power_table(pow(int(BASE), -1, 1 << 64), len(sums))
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, and where each text's words begin and the last's end."""
+    starts, ends = runs(~SPACE[data], offsets)
+    return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -107,3 +119,20 @@ def signatures(texts: pa.Array, permutations: int, window: int = WINDOW) -> Iter
             values = ((hashes * factors[k] + offsets_of[k]) >> np.uint64(32)).astype(np.uint32)
             signature[full, k] = np.minimum.reduceat(values, bounds[full])
         yield from signature
+
+
+#: Bytes that separate tokens: white space, digits and punctuation.  Letters are folded to lower case.
+BREAK = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+STEM_BYTES = 6
+
+
+def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of letters and of their first bytes, and where each text's begin."""
+    starts, ends = runs(~BREAK[data], offsets)
+    sums = prefix_sums(LOWER[data])
+    return (
+        span_hashes(sums, starts, ends),
+        span_hashes(sums, starts, np.minimum(starts + STEM_BYTES, ends)),
+        np.searchsorted(starts, offsets),
+    )
