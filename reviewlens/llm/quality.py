@@ -161,9 +161,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_words: int =
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
-    judged = apply_quality_rules(docs, **rules).where("quality.kept")
+    judged = apply_quality_rules(docs, **rules)
     new = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast("long")}
-    return judged.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    row = F.struct(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    # Not a filter: that would be moved below the columns it reads and compute them a second time.
+    return judged.select(F.inline(F.when(F.col("quality.kept"), F.array(row))))
 
 
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
