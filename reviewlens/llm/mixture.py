@@ -87,12 +87,12 @@ def progress_at(part: Column) -> Column:
     return 2 * area / (first + F.sqrt(first * first + 2 * (last - first) * area))
 
 
-def mix_sources(
+def take_from_sources(
     docs: DataFrame,
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
     share: float = SHARE,
 ) -> DataFrame:
-    """Documents with one more column, ``mix``, a struct of what the mix takes of each.
+    """``doc``, a struct of a document's columns, and ``mix``, a struct of what the mix takes of it.
 
     ``size`` (words), ``source_size``, ``target`` (the source's), ``taken`` (words,
     repeats counted) and ``positions`` (when in the run, 0 to 1, each pass begins;
@@ -157,10 +157,13 @@ def mix_sources(
             ),
         )
     )
-    return mixed.select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns],
-        F.struct("size", "source_size", "target", "taken", "positions").alias("mix"),
-    )
+    return mixed.select("doc", F.struct("size", "source_size", "target", "taken", "positions").alias("mix"))
+
+
+def mix_sources(docs: DataFrame, **mix) -> DataFrame:
+    """Documents with ``mix`` (see ``take_from_sources``), in place of a column of that name."""
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "mix"]
+    return take_from_sources(docs, **mix).select(*kept, "mix")
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -174,13 +177,12 @@ def training_order(docs: DataFrame, **mix) -> DataFrame:
 
     The last document of a source ends where its target is met; ``n_chars`` follows the text.
     """
-    passes = mix_sources(docs, **mix).select("*", F.posexplode("mix.positions").alias("mix_pass", "mix_position"))
-    left = F.col("mix.taken") - F.col("mix_pass") * F.col("mix.size")
-    text = F.when(left < F.col("mix.size"), first_words(F.col("text"), left)).otherwise(F.col("text"))
+    passes = take_from_sources(docs, **mix).select("*", F.posexplode("mix.positions").alias("number", "position"))
+    left = F.col("mix.taken") - F.col("number") * F.col("mix.size")
+    whole = F.col("doc.text")
+    text = F.when(left < F.col("mix.size"), first_words(whole, left)).otherwise(whole)
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return passes.orderBy("mix_position", "doc_id").select(
-        *[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns]
-    )
+    return passes.orderBy("position", "doc.doc_id").select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

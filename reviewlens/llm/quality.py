@@ -6,8 +6,8 @@ line are counted for each host.  Lines above the limit are removed, and a docume
 with too few words left is rejected.
 
 Near copies of one document share all their lines without any of them being
-boilerplate.  They count once: documents are told apart by a sketch, the least
-hash of their words, which near copies mostly have in common.
+boilerplate.  They count once: documents are told apart by a sketch, the least and
+the greatest hash of their words, which near copies mostly have in common.
 
 All steps are DataFrame expressions.  A document's text never takes part in a
 shuffle: only line hashes do, and the few lines above a limit come back as one
@@ -97,12 +97,14 @@ def boilerplate_lines(
     text = F.col("text")
     sketched = docs.select(
         host_key(F.col(host)).alias("host_key"),
-        F.coalesce(F.array_min(F.transform(words_of(text), lambda w: F.xxhash64(w))), F.lit(0)).alias("sketch"),
+        F.transform(words_of(text), lambda w: F.xxhash64(w)).alias("hashes"),
         F.array_distinct(line_keys(with_a_word(lines_of(text)))).alias("lines"),
     )
     # The null line stands for the document itself, so one pass counts both.
     lines = sketched.select(
-        "host_key", "sketch", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")
+        "host_key",
+        F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("sketch"),
+        F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"),
     ).distinct()
     counts = lines.groupBy("host_key", "line").agg(F.count("*").alias("documents"))
     hosts = counts.where(F.col("line").isNull()).select("host_key", F.col("documents").alias("host_documents"))
@@ -116,8 +118,8 @@ def boilerplate_lines(
     )
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **limits) -> DataFrame:
-    """Documents with one more column, ``quality``, a struct of what the rules found.
+def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **limits) -> DataFrame:
+    """``doc``, a struct of a document's columns, and ``quality``, a struct of what the rules found.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
@@ -154,18 +156,23 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_words: int =
     enough = F.size(words_of(F.col("clean_text"))) >= min_words
     quality = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text"]
     return measured.select(
-        *[F.col("doc")[c].alias(c) for c in names],
+        "doc",
         F.struct(*quality, (~F.col("base_failed") & enough).alias("kept")).alias("quality"),
     )
 
 
+def apply_quality_rules(docs: DataFrame, **rules) -> DataFrame:
+    """Documents with ``quality`` (see ``judge``), in place of a column of that name."""
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "quality"]
+    return judge(docs, **rules).select(*kept, "quality")
+
+
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
-    judged = apply_quality_rules(docs, **rules)
     new = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast("long")}
-    row = F.struct(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    row = F.struct(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
     # Not a filter: that would be moved below the columns it reads and compute them a second time.
-    return judged.select(F.inline(F.when(F.col("quality.kept"), F.array(row))))
+    return judge(docs, **rules).select(F.inline(F.when(F.col("quality.kept"), F.array(row))))
 
 
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
