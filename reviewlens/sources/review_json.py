@@ -1,9 +1,10 @@
 """Review and product records delivered as JSON lines.
 
-Raw lines are parsed with ``from_json`` against a fixed schema plus a
-corrupt-record column, so a malformed line (cut off, empty, with an undefined
-escape such as ``\\x``) is recognised and dropped in the same pass, with no
-Python in the loop.  Review lines must be strict JSON objects; product lines
+A raw line is parsed with ``from_json`` as the only element of an array, so a
+malformed line (cut off, empty, with an undefined escape such as ``\\x``, or with
+anything after the object) is recognised and dropped in the same pass, with no
+Python in the loop.  Fields are read as text and then cast, so a number in quotes
+does not cost the record.  Review lines must be strict JSON objects; product lines
 are loose JSON (single-quoted strings allowed).
 """
 
@@ -16,39 +17,12 @@ from pyspark.sql import types as T
 from ..functions.columns import compact_json, epoch_to_timestamp
 from ..schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
-_CORRUPT = "_corrupt_record"
-
-# Reviews as delivered: helpful is a JSON array and unixReviewTime epoch seconds.
-REVIEW_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("reviewerID", T.StringType()),
-        T.StructField("asin", T.StringType()),
-        T.StructField("reviewerName", T.StringType()),
-        T.StructField("helpful", T.StringType()),
-        T.StructField("reviewText", T.StringType()),
-        T.StructField("overall", T.DoubleType()),
-        T.StructField("summary", T.StringType()),
-        T.StructField("unixReviewTime", T.LongType()),
-        T.StructField("reviewTime", T.StringType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
-
-# Product metadata as delivered: categories is a nested list, kept here as raw text.
-PRODUCT_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("asin", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("brand", T.StringType()),
-        T.StructField("categories", T.StringType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
+# Fields that are not text once parsed.
+REVIEW_CASTS = {"overall": "double", "unixReviewTime": "bigint"}
+PRODUCT_CASTS = {"price": "double"}
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -56,7 +30,6 @@ STRICT_JSON = {
 
 LOOSE_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
 }
@@ -70,13 +43,23 @@ def _is_object(trimmed: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def _single_object(line: Column, columns: list[str], casts: dict[str, str], options: dict[str, str]) -> tuple[Column, dict[str, Column]]:
+    """Whether a line is exactly one JSON object, and its fields with their types."""
+    t = _trimmed(line)
+    schema = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), schema, options)
+    record = F.get(found, F.lit(0))
+    number = lambda c: F.trim(record[c]).try_cast("double").try_cast(casts[c])
+    fields = {c: number(c) if c in casts else record[c] for c in columns}
+    return _is_object(t) & (F.size(found) == 1) & record.isNotNull(), fields
+
+
 def parse_review_json(line) -> Column:
     """Struct of the nine review fields parsed from one strict JSON line, or null when
     the line is not one strict JSON object.  helpful becomes compact JSON text and
     unixReviewTime a UTC instant."""
-    t = _trimmed(F.col(line) if isinstance(line, str) else line)
-    j = F.from_json(t, REVIEW_LINE_SCHEMA, STRICT_JSON)
-    ok = _is_object(t) & j.isNotNull() & j[_CORRUPT].isNull()
+    line = F.col(line) if isinstance(line, str) else line
+    ok, j = _single_object(line, REVIEW_COLUMNS, REVIEW_CASTS, STRICT_JSON)
     fields = []
     for name in REVIEW_COLUMNS:
         v = j[name]
@@ -91,9 +74,8 @@ def parse_review_json(line) -> Column:
 def parse_product_json(line) -> Column:
     """Struct of the five product fields parsed from one loose JSON line, or null when
     the line is not such an object.  categories becomes compact JSON text."""
-    t = _trimmed(F.col(line) if isinstance(line, str) else line)
-    j = F.from_json(t, PRODUCT_LINE_SCHEMA, LOOSE_JSON)
-    ok = _is_object(t) & j.isNotNull() & j[_CORRUPT].isNull()
+    line = F.col(line) if isinstance(line, str) else line
+    ok, j = _single_object(line, PRODUCT_COLUMNS, PRODUCT_CASTS, LOOSE_JSON)
     fields = []
     for name in PRODUCT_COLUMNS:
         v = j[name]

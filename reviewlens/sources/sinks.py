@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from ..operators.keyed import latest_per_key, null_key_rows, pick_per_key
 
 # CSV settings that survive a round trip: null is written as the marker \N, an
-# empty string as "", white space is never trimmed and quotes are doubled.  The
-# one text that cannot round-trip is a value consisting of exactly \N.
+# empty string as "", white space is never trimmed and quotes are doubled.  A text
+# that begins with a backslash gets another one, so no text looks like the marker.
 NULL_MARKER = "\\N"
 
 CSV_OPTIONS = {
@@ -90,11 +90,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """Change the string columns that begin with a backslash."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(df[c].startswith("\\"), change(df[c])).otherwise(df[c]) for c in names})
+
+
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV that reads back unchanged with ``read_clean_csv``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    escaped = _texts(df, lambda c: F.concat(F.lit("\\"), c))
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by ``write_clean_csv`` with declared types."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    written = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _texts(written, lambda c: F.substring(c, F.lit(2), F.length(c)))

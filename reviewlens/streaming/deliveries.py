@@ -27,6 +27,7 @@ consumed, and the batch outputs make the results exactly-once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +65,16 @@ def _latest_arrival(df: DataFrame) -> DataFrame:
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of batch partitions committed before ``batch_id`` (none if nothing yet)."""
+    """Rows of batch partitions committed before ``batch_id``; none if the path does not exist yet.
+
+    A table that is there but cannot be read is an error: going on would lose its rows."""
+    schema += ", batch_id long"
     try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id long")
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     return df.where(F.col("batch_id") < batch_id)
 
 
@@ -169,16 +175,13 @@ def _daily_batch(spark: SparkSession, target: str, delay_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_with_arrival(batch).where(F.col("unixReviewTime").isNotNull())
         marks = _committed(spark, marks_path, batch_id, "__day string, max_time timestamp")
-        # Instants are compared as epoch microseconds, independent of any time zone.
-        before = marks.agg(F.max(F.unix_micros("max_time"))).first()[0]
-        # Latest review time per delivery day in this batch: one row per day.
+        # Latest review time per delivery day: one row per day.  A day may come in several batches.
         per_day = parsed.groupBy("__day").agg(F.max("unixReviewTime").alias("max_time"))
+        days = marks.select("__day", "max_time").unionByName(per_day).groupBy("__day").agg(F.max("max_time").alias("max_time"))
         earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+        # Instants are compared as epoch microseconds, independent of any time zone.
         latest = F.max(F.unix_micros("max_time")).over(earlier)
-        if before is not None:
-            latest = F.greatest(F.coalesce(latest, F.lit(before)), F.lit(before))
-        delay = F.lit(delay_days * 86_400_000_000)
-        marks_now = per_day.withColumn("__wm", latest - delay)
+        marks_now = days.withColumn("__wm", latest - F.lit(delay_days * 86_400_000_000))
         accepted = parsed.join(F.broadcast(marks_now.select("__day", "__wm")), "__day").where(
             F.col("__wm").isNull() | (F.unix_micros("unixReviewTime") >= F.col("__wm"))
         )
