@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import work_dir
 from .shingles import prefix_sums, slices, span_hashes
 
 LENGTH = 200
@@ -124,7 +124,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("text_id")
         .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     )
-    strings = cut_lineage(
+    strings = (
         texts.select("text_id", "text")
         .join(shared, "text_id")
         .dropDuplicates(["text_id"])
@@ -134,8 +134,12 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         )
         .select("text_id", "s.start", "s.string")
     )
+    # Saved as columns: a string then takes little more than its hash.
+    folder = work_dir(docs.sparkSession, "strings")
+    strings.write.parquet(folder)
+    strings = docs.sparkSession.read.parquet(folder)
     starts = (
-        strings.join(repeated(strings, "string", ["text_id", "start"]), "string")
+        strings.join(strings.groupBy("string").count().where("count > 1").select("string"), "string")
         .groupBy("text_id")
         .agg(F.collect_list("start").alias("starts"))
     )
