@@ -4,10 +4,13 @@ Every string of ``LENGTH`` bytes has an anchor: the position of its least hash o
 bytes, among those that begin in its first ``REACH`` bytes.  Equal strings have their
 anchors at the same offset, and what follows an anchor, its core, is part of every
 string anchored there.  So a string can only be repeated if its core is.  Neighbouring
-strings mostly share an anchor, so comparing cores takes one row for many strings and
-rules out all text that is unique.  The strings left are then compared themselves.
+strings mostly share an anchor and form a run, so comparing cores takes one row for many
+strings and rules out all text that is unique.
 
-Equal texts count once here: all of a repeated text is removed.
+Where a whole run occurs again, so does each of its strings.  Only a run that shares its
+core but not all of its text has to be taken apart: its strings are compared with those
+of one run of each kind with the same core.  Copies of a text, however many, are
+therefore settled by their runs.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ REACH = 96
 GRAM = 16
 CORE = LENGTH - REACH + 1
 
-RUNS = "array<struct<core:bigint,first:int,last:int>>"
+RUNS = "array<struct<core:bigint,whole:bigint,first:int,last:int>>"
+STRINGS = "array<struct<start:int,string:bigint,open:boolean>>"
+RESULT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,8 +47,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:count], forward[width - 1 : width - 1 + count])
 
 
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor of a text: its core's hash, and the first and last string anchored there."""
+def bytes_of(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(text.as_buffer() or b"", np.uint8)
+
+
+def anchored_runs(data: np.ndarray) -> list[np.ndarray]:
+    """The strings of a text by anchor: hashes of the core and of all their text, the first and the last string."""
     strings = len(data) - LENGTH + 1
     sums = prefix_sums(data)
     grams = np.arange(len(data) - GRAM + 1)
@@ -52,62 +61,90 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     anchors = (sliding_least(ranked, REACH)[:strings] & low).astype(np.int64)
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     last = np.append(first[1:] - 1, strings - 1)
-    return span_hashes(sums, anchors[first], anchors[first] + CORE).view(np.int64), first, last
+    cores = span_hashes(sums, anchors[first], anchors[first] + CORE)
+    return [cores.view(np.int64), span_hashes(sums, first, last + LENGTH).view(np.int64), first, last]
+
+
+def lists(counts: list[int], columns: dict[str, pa.Array]) -> pa.Array:
+    """Lists of structs from flat columns and the number of entries of each list."""
+    offsets = np.cumsum([0, *counts]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
 def runs_of_texts(texts: pa.Array) -> pa.Array:
     """The runs of each text; a text shorter than ``LENGTH`` bytes has none."""
-    counts, parts = [0], [(np.zeros(0, np.int64),) * 3]
+    none = [np.zeros(0, np.int64)] * 4
+    parts = []
     for data, offsets in slices(texts):
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            if b - a >= LENGTH:
-                parts.append(anchored_runs(data[a:b]))
-            counts.append(len(parts[-1][0]) if b - a >= LENGTH else 0)
-    core, first, last = (np.concatenate(column) for column in zip(*parts, strict=True))
-    runs = pa.StructArray.from_arrays(
-        [pa.array(core), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["core", "first", "last"]
-    )
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), runs)
-
-
-def strings_of_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """Start and hash of every string in some runs of each text."""
+            parts.append(anchored_runs(data[a:b]) if b - a >= LENGTH else none)
+    core, whole, first, last = (np.concatenate(column) for column in zip(none, *parts, strict=True))
+    columns = {"core": core, "whole": whole, "first": first.astype(np.int32), "last": last.astype(np.int32)}
+    return lists([len(p[0]) for p in parts], {name: pa.array(column) for name, column in columns.items()})
+
+
+def strings_of_runs(docs: pa.Array, runs: pa.Array) -> pa.Array:
+    """Start and hash of every string in some runs of each document, and whether its run is open."""
+    starts, hashes, opens, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], []
+    for text, chosen in zip(docs.field("text"), runs, strict=True):
+        first, last, is_open = (chosen.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        sizes = last - first + 1
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        starts.append(at)
+        hashes.append(span_hashes(prefix_sums(bytes_of(text)), at, at + LENGTH).view(np.int64))
+        opens.append(np.repeat(is_open, sizes))
+        counts.append(len(at))
+    start, string, is_open = (np.concatenate(column) for column in (starts, hashes, opens))
+    return lists(counts, {"start": pa.array(start.astype(np.int32)), "string": pa.array(string), "open": pa.array(is_open)})
+
+
+def without_spans(docs: pa.Array, repeated: pa.Array) -> pa.Array:
+    """Size, removed bytes, removed runs and the bytes that stay, given the first and last of repeated strings in a row."""
     rows = []
-    for text, chosen in zip(texts, runs, strict=True):
-        data = np.frombuffer(text.as_py().encode(), np.uint8)
-        spans = [np.arange(r["first"], r["last"] + 1) for r in chosen.as_py()]
-        starts = np.concatenate(spans)
-        hashes = span_hashes(prefix_sums(data), starts, starts + LENGTH).view(np.int64)
-        rows.append(pa.StructArray.from_arrays([pa.array(starts.astype(np.int32)), pa.array(hashes)], ["start", "string"]))
-    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    kind = pa.struct([("start", pa.int32()), ("string", pa.int64())])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(rows) if rows else pa.array([], kind))
-
-
-def without_spans(texts: pa.Array, starts: pa.Array, whole: pa.Array) -> pa.Array:
-    """Size, removed bytes, removed runs and the bytes that stay, given where repeated strings start."""
-    rows = []
-    for text, found, everything in zip(texts, starts, whole, strict=True):
-        data = np.frombuffer(text.as_py().encode(), np.uint8)
+    for text, found in zip(docs.field("text"), repeated, strict=True):
+        data = bytes_of(text)
         depth = np.zeros(len(data) + 1, np.int32)
-        if everything.as_py() and len(data) >= LENGTH:
-            depth[0] = 1
-        elif found.is_valid:
-            at = np.array(found.as_py())
-            np.add.at(depth, at, 1)
-            np.add.at(depth, at + LENGTH, -1)
+        if found.is_valid:
+            first, last = (found.values.field(k).to_numpy() for k in range(2))
+            np.add.at(depth, first, 1)
+            np.add.at(depth, last + LENGTH, -1)
         removed = np.cumsum(depth[:-1]) > 0
         spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
         rows.append((len(data), int(removed.sum()), spans, data[~removed].tobytes()))
-    names = ["n_bytes", "n_removed", "n_spans", "kept"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
     columns = list(zip(*rows, strict=True)) or [[]] * 4
-    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
 
+def shared_runs(texts: DataFrame) -> DataFrame:
+    """The runs of all texts whose core occurs more than once, saved."""
+    runs = texts.select("row", F.explode(F.arrow_udf(runs_of_texts, RUNS)("doc.text")).alias("run")).select("row", "run.*")
+    folder = work_dir(texts.sparkSession, "runs")
+    runs.join(runs.groupBy("core").count().where("count > 1").select("core"), "core").write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
 
-def repeated(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
-    """The values of ``key`` that occur at more than one place.  Equal texts are one place."""
-    return rows.groupBy(key).agg(F.min(F.struct(*place)).alias("a"), F.max(F.struct(*place)).alias("b")).where("a <> b").select(key)
+
+def repeated_strings(texts: DataFrame) -> DataFrame:
+    """``row`` and ``repeated``: the first and last of strings in a row that all occur elsewhere."""
+    runs = shared_runs(texts)
+    kinds = runs.groupBy("core", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one")
+    )
+    again = runs.join(kinds.where("times > 1").select("core", "whole"), ["core", "whole"]).select("row", "first", "last")
+    # A kind that occurs once is open, and is compared with all kinds of its core.
+    compared = (
+        kinds.join(kinds.where("times = 1").select("core").distinct(), "core")
+        .groupBy("one.row")
+        .agg(F.collect_list(F.struct("one.first", "one.last", (F.col("times") == 1).alias("open"))).alias("runs"))
+    )
+    strings = (
+        texts.join(compared, "row")
+        .select("row", F.explode(F.arrow_udf(strings_of_runs, STRINGS)("doc", "runs")).alias("s"))
+        .select("row", "s.*")
+    )
+    found = strings.groupBy("string").count().where("count > 1").select("string")
+    single = strings.where("open").join(found, "string").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    return again.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -117,39 +154,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     document or another.  A null text is an empty one.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_id"))
-    runs = texts.select("text_id", F.explode(F.arrow_udf(runs_of_texts, RUNS)("text")).alias("run")).select("text_id", "run.*")
-    shared = (
-        runs.join(repeated(runs, "core", ["text_id", "first"]), "core")
-        .groupBy("text_id")
-        .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    )
-    strings = (
-        texts.select("text_id", "text")
-        .join(shared, "text_id")
-        .dropDuplicates(["text_id"])
-        .select(
-            "text_id",
-            F.explode(F.arrow_udf(strings_of_runs, "array<struct<start:int,string:bigint>>")("text", "runs")).alias("s"),
-        )
-        .select("text_id", "s.start", "s.string")
-    )
-    # Saved as columns: a string then takes little more than its hash.
-    folder = work_dir(docs.sparkSession, "strings")
-    strings.write.parquet(folder)
-    strings = docs.sparkSession.read.parquet(folder)
-    starts = (
-        strings.join(strings.groupBy("string").count().where("count > 1").select("string"), "string")
-        .groupBy("text_id")
-        .agg(F.collect_list("start").alias("starts"))
-    )
-    copies = texts.groupBy("text_id").agg((F.count("*") > 1).alias("copied"))
-    found = copies.join(starts, "text_id", "left").where("copied or starts is not null")
-    result = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
+    # Both joins with the texts read the same columns, so that Spark can shuffle the texts once for both.
+    texts = docs.select(F.struct("doc_id", text.alias("text")).alias("doc"), F.xxhash64("doc_id", text).alias("row"))
     return (
-        texts.join(found, "text_id", "left")
-        .withColumn("copied", F.coalesce("copied", F.lit(False)))
-        .select("doc_id", F.arrow_udf(without_spans, result)("text", "starts", "copied").alias("r"))
+        texts.join(repeated_strings(texts), "row", "left")
+        .select("doc.doc_id", F.arrow_udf(without_spans, RESULT)("doc", "repeated").alias("r"))
         .select("doc_id", "r.*")
     )
 
