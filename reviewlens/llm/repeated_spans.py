@@ -15,7 +15,7 @@ therefore settled by their runs.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .shingles import prefix_sums, slices, span_hashes
+from .shingles import prefix_sums, slices, span_hashes, window_hashes
 
 LENGTH = 200
 REACH = 96
 #: Bytes hashed to choose an anchor.
 GRAM = 16
 CORE = LENGTH - REACH + 1
+#: Bytes of text worked on at a time; their hashes then fit the processor's cache.
+SLICE = 1 << 17
 
 RUNS = "array<struct<core:bigint,whole:bigint,first:int,last:int>>"
 STRINGS = "array<struct<start:int,string:bigint,open:boolean>>"
@@ -51,36 +53,48 @@ def bytes_of(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer() or b"", np.uint8)
 
 
-def anchored_runs(data: np.ndarray) -> list[np.ndarray]:
-    """The strings of a text by anchor: hashes of the core and of all their text, the first and the last string."""
+def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strings of a slice of texts by anchor.
+
+    For each run: its text's number, hashes of its core and of all its bytes, and where its
+    first and last string start in the text.  Strings that would leave their text are left out.
+    """
     strings = len(data) - LENGTH + 1
+    if strings < 1:
+        return (np.zeros(0, np.int64),) * 5
     sums = prefix_sums(data)
-    grams = np.arange(len(data) - GRAM + 1)
     low = np.uint64((1 << 32) - 1)
-    ranked = (span_hashes(sums, grams, grams + GRAM) & ~low) | grams.astype(np.uint64)
+    grams = window_hashes(sums, GRAM)
+    ranked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     anchors = (sliding_least(ranked, REACH)[:strings] & low).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchors, prepend=-1))
-    last = np.append(first[1:] - 1, strings - 1)
-    cores = span_hashes(sums, anchors[first], anchors[first] + CORE)
-    return [cores.view(np.int64), span_hashes(sums, first, last + LENGTH).view(np.int64), first, last]
-
-
-def lists(counts: list[int], columns: dict[str, pa.Array]) -> pa.Array:
+    ends = np.repeat(offsets[1:], np.diff(offsets))[:strings]
+    inside = ends - np.arange(strings) >= LENGTH
+    # Between two texts there is always a string that is not inside either.
+    change = np.ones(strings + 1, bool)
+    change[1:-1] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])
+    first, last = np.flatnonzero(change[:-1] & inside), np.flatnonzero(change[1:] & inside)
+    cores = span_hashes(sums, anchors[first], anchors[first] + CORE).view(np.int64)
+    whole = span_hashes(sums, first, last + LENGTH).view(np.int64)
+    text = np.searchsorted(offsets, first, "right") - 1
+    return text, cores, whole, first - offsets[text], last - offsets[text]
+
+
+def lists(counts: Sequence[int], columns: dict[str, pa.Array]) -> pa.Array:
     """Lists of structs from flat columns and the number of entries of each list."""
-    offsets = np.cumsum([0, *counts]).astype(np.int32)
+    offsets = np.cumsum(np.concatenate([[0], counts])).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
 def runs_of_texts(texts: pa.Array) -> pa.Array:
     """The runs of each text; a text shorter than ``LENGTH`` bytes has none."""
-    none = [np.zeros(0, np.int64)] * 4
-    parts = []
-    for data, offsets in slices(texts):
-        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            parts.append(anchored_runs(data[a:b]) if b - a >= LENGTH else none)
-    core, whole, first, last = (np.concatenate(column) for column in zip(none, *parts, strict=True))
+    counts, parts = [], [(np.zeros(0, np.int64),) * 4]
+    for data, offsets in slices(texts, SLICE):
+        text, *found = anchored_runs(data, offsets)
+        counts.append(np.bincount(text, minlength=len(offsets) - 1))
+        parts.append(found)
+    core, whole, first, last = (np.concatenate(column) for column in zip(*parts, strict=True))
     columns = {"core": core, "whole": whole, "first": first.astype(np.int32), "last": last.astype(np.int32)}
-    return lists([len(p[0]) for p in parts], {name: pa.array(column) for name, column in columns.items()})
+    return lists(np.concatenate([[], *counts]), {name: pa.array(column) for name, column in columns.items()})
 
 
 def strings_of_runs(docs: pa.Array, runs: pa.Array) -> pa.Array:

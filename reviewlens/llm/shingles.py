@@ -78,6 +78,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of all spans of one width, as ``span_hashes`` gives them."""
+    inverse = power_table(pow(int(BASE), -1, 1 << 64), len(sums))
+    return mixed((sums[width:] - sums[:-width]) * inverse[: len(sums) - width])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice, and where each text's words begin and the last's end."""
     starts, ends = runs(~SPACE[data], offsets)
