@@ -107,14 +107,17 @@ def boilerplate_lines(
         F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"),
     ).distinct()
     counts = lines.groupBy("host_key", "line").agg(F.count("*").alias("documents"))
-    hosts = counts.where(F.col("line").isNull()).select("host_key", F.col("documents").alias("host_documents"))
+    # Neither side filters on the line, so Spark counts once for both.
+    own = F.when(F.col("line").isNull(), F.col("documents"))
+    hosts = counts.groupBy("host_key").agg(F.max(own).alias("host_documents"))
     limit = F.greatest(F.lit(max_documents), max_share * F.col("host_documents"))
     return (
-        counts.where(F.col("line").isNotNull() & (F.col("documents") > max_documents))
+        counts.where(F.col("documents") > max_documents)
         .join(hosts, "host_key")
         .where(F.col("documents") > limit)
         .groupBy("host_key")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.collect_list("line").alias("boilerplate"))  # without the null line
+        .where(F.size("boilerplate") > 0)
     )
 
 
