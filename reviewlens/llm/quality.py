@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 #: White space that separates words, as a character class.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
@@ -131,10 +133,13 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **l
     ``kept``.  A null or empty text has no words and fails.  Rows are kept one for one.
     """
     names = docs.columns
+    # Saved, so that Spark knows its size before it plans the join and moves texts only if it is large.
+    folder = work_dir(docs.sparkSession, "boilerplate")
+    boilerplate_lines(docs, host, **limits).write.parquet(folder)
     flagged = (
         docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
         .withColumn("host_key", host_key(F.col("doc")[host]))
-        .join(boilerplate_lines(docs, host, **limits), "host_key", "left")
+        .join(docs.sparkSession.read.parquet(folder), "host_key", "left")
         .withColumn("words", words_of(F.col("doc.text")))
         .withColumn("windows", windows_of("words"))
         .withColumn("lines", lines_of(F.col("doc.text")))
