@@ -149,11 +149,11 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **l
     flagged = with_repeated_words(flagged, "windows")
     text = F.col("doc.text")
     own = lambda _, i: ~F.array_contains("boilerplate", F.get("keys", i))
-    clean = F.when(
-        F.arrays_overlap("keys", "boilerplate"), F.array_join(F.filter("lines", own), "\n")
-    ).otherwise(text)
+    flagged = flagged.withColumn("changed", F.coalesce(F.arrays_overlap("keys", "boilerplate"), F.lit(False)))
+    clean = F.when(F.col("changed"), F.array_join(F.filter("lines", own), "\n")).otherwise(text)
     measured = flagged.select(
         "doc",
+        "changed",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.regexp_count(text, F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
@@ -161,11 +161,11 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **l
         "n_repeat_words",
         clean.alias("clean_text"),
     ).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    enough = F.size(words_of(F.col("clean_text"))) >= min_words
+    left = F.when(F.col("changed"), F.size(words_of(F.col("clean_text")))).otherwise(F.col("n_words"))
     quality = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text"]
     return measured.select(
         "doc",
-        F.struct(*quality, (~F.col("base_failed") & enough).alias("kept")).alias("quality"),
+        F.struct(*quality, (~F.col("base_failed") & (left >= min_words)).alias("kept")).alias("quality"),
     )
 
 
