@@ -8,18 +8,20 @@ strings mostly share an anchor and form a run, so comparing cores takes one row
 strings and rules out all text that is unique.
 
 Where a whole run occurs again, so does each of its strings.  Only a run that shares its
-core but not all of its text has to be taken apart: its strings are compared with those
-of one run of each kind with the same core.  Copies of a text, however many, are
-therefore settled by their runs.
+core but not all of its text has to be taken apart: its pieces, of a few strings each, are
+compared in the same way with those of one run of each kind with the same core, and only
+the pieces that this leaves open are compared string by string.  Copies of a text, however
+many, are therefore settled by their runs, and a difference next to a run costs the
+strings around its edge, not the whole run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -30,11 +32,13 @@ REACH = 96
 #: Bytes hashed to choose an anchor.
 GRAM = 16
 CORE = LENGTH - REACH + 1
+#: Strings in a piece of a run.
+PIECE = 8
 #: Bytes of text worked on at a time; their hashes then fit the processor's cache.
 SLICE = 1 << 17
 
-RUNS = "array<struct<core:bigint,whole:bigint,first:int,last:int>>"
-STRINGS = "array<struct<start:int,string:bigint,open:boolean>>"
+RUNS = "array<struct<core:bigint,whole:bigint,anchor:int,first:int,last:int>>"
+PIECES = "array<struct<core:bigint,whole:bigint,anchor:int,first:int,last:int,open:boolean>>"
 RESULT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
@@ -57,11 +61,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     """The strings of a slice of texts by anchor.
 
     For each run: its text's number, hashes of its core and of all its bytes, and where its
-    first and last string start in the text.  Strings that would leave their text are left out.
+    anchor lies and its first and last string start in the text.  Strings that would leave their text are left out.
     """
     strings = len(data) - LENGTH + 1
     if strings < 1:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     sums = prefix_sums(data)
     low = np.uint64((1 << 32) - 1)
     grams = window_hashes(sums, GRAM)
@@ -76,7 +80,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     cores = span_hashes(sums, anchors[first], anchors[first] + CORE).view(np.int64)
     whole = span_hashes(sums, first, last + LENGTH).view(np.int64)
     text = np.searchsorted(offsets, first, "right") - 1
-    return text, cores, whole, first - offsets[text], last - offsets[text]
+    return text, cores, whole, *(at - offsets[text] for at in (anchors[first], first, last))
 
 
 def lists(counts: Sequence[int], columns: dict[str, pa.Array]) -> pa.Array:
@@ -87,29 +91,58 @@ def lists(counts: Sequence[int], columns: dict[str, pa.Array]) -> pa.Array:
 
 def runs_of_texts(texts: pa.Array) -> pa.Array:
     """The runs of each text; a text shorter than ``LENGTH`` bytes has none."""
-    counts, parts = [], [(np.zeros(0, np.int64),) * 4]
+    counts, parts = [], [(np.zeros(0, np.int64),) * 5]
     for data, offsets in slices(texts, SLICE):
         text, *found = anchored_runs(data, offsets)
         counts.append(np.bincount(text, minlength=len(offsets) - 1))
         parts.append(found)
-    core, whole, first, last = (np.concatenate(column) for column in zip(*parts, strict=True))
-    columns = {"core": core, "whole": whole, "first": first.astype(np.int32), "last": last.astype(np.int32)}
-    return lists(np.concatenate([[], *counts]), {name: pa.array(column) for name, column in columns.items()})
-
-
-def strings_of_runs(docs: pa.Array, runs: pa.Array) -> pa.Array:
-    """Start and hash of every string in some runs of each document, and whether its run is open."""
-    starts, hashes, opens, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], []
-    for text, chosen in zip(docs.field("text"), runs, strict=True):
-        first, last, is_open = (chosen.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-        sizes = last - first + 1
-        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        starts.append(at)
-        hashes.append(span_hashes(prefix_sums(bytes_of(text)), at, at + LENGTH).view(np.int64))
-        opens.append(np.repeat(is_open, sizes))
-        counts.append(len(at))
-    start, string, is_open = (np.concatenate(column) for column in (starts, hashes, opens))
-    return lists(counts, {"start": pa.array(start.astype(np.int32)), "string": pa.array(string), "open": pa.array(is_open)})
+    return lists(np.concatenate([[], *counts]), run_columns(parts))
+
+
+def run_columns(parts: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
+    """Columns of runs or pieces, from their values in several texts."""
+    core, whole, *places = (np.concatenate(column) for column in zip(*parts, strict=True))
+    columns = {"core": pa.array(core), "whole": pa.array(whole)}
+    return columns | {
+        name: pa.array(column.astype(np.int32)) for name, column in zip(("anchor", "first", "last"), places, strict=True)
+    }
+
+
+def cut_runs(
+    data: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, width: int
+) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Cut runs of a text into pieces of up to ``width`` strings, counted from the anchor.
+
+    Equal strings lie equally far from their anchors, so they meet in pieces with the same
+    core: the bytes that all strings of a full piece share.  Returns each piece's run, and
+    its core, whole, anchor, first and last.
+    """
+    nearest, farthest = (anchor - last) // width, (anchor - first) // width
+    counts = farthest - nearest + 1
+    run = np.repeat(np.arange(len(first)), counts)
+    piece = np.arange(len(run)) + np.repeat(nearest - np.cumsum(counts) + counts, counts)
+    end = anchor[run] - width * piece
+    start = end - width + 1
+    first, last = np.maximum(first[run], start), np.minimum(last[run], end)
+    sums = prefix_sums(data)
+    cores = span_hashes(sums, end, start + LENGTH).view(np.int64)
+    return run, (cores, span_hashes(sums, first, last + LENGTH).view(np.int64), anchor[run], first, last)
+
+
+def pieces_of_runs(width: int) -> Callable[..., Column]:
+    """A function of documents and some of their runs: the pieces of those runs, open where the run is."""
+
+    def cut(docs: pa.Array, runs: pa.Array) -> pa.Array:
+        counts, opens, parts = [], [np.zeros(0, bool)], [(np.zeros(0, np.int64),) * 5]
+        for text, chosen in zip(docs.field("text"), runs, strict=True):
+            anchor, first, last, is_open = (chosen.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+            run, found = cut_runs(bytes_of(text), *(at.astype(np.int64) for at in (anchor, first, last)), width)
+            counts.append(len(run))
+            opens.append(is_open[run])
+            parts.append(found)
+        return lists(counts, run_columns(parts) | {"open": pa.array(np.concatenate(opens))})
+
+    return F.arrow_udf(cut, PIECES)
 
 
 def without_spans(docs: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -138,27 +171,43 @@ def shared_runs(texts: DataFrame) -> DataFrame:
     return texts.sparkSession.read.parquet(folder)
 
 
-def repeated_strings(texts: DataFrame) -> DataFrame:
-    """``row`` and ``repeated``: the first and last of strings in a row that all occur elsewhere."""
-    runs = shared_runs(texts)
+def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part open runs into those that occur again as a whole and those to be taken apart.
+
+    The first table has ``row``, ``first`` and ``last``.  The second has ``row`` and
+    ``runs``: runs that occur once but share their core, marked ``open``, and one run of
+    each other kind with such a core, to compare them with.
+    """
     kinds = runs.groupBy("core", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one")
+        F.count("*").alias("times"),
+        F.bool_or("open").alias("open"),
+        F.min(F.struct("row", "anchor", "first", "last")).alias("one"),
     )
-    again = runs.join(kinds.where("times > 1").select("core", "whole"), ["core", "whole"]).select("row", "first", "last")
-    # A kind that occurs once is open, and is compared with all kinds of its core.
+    again = runs.where("open").join(kinds.where("times > 1 and open").select("core", "whole"), ["core", "whole"])
+    is_open = F.col("open") & (F.col("times") == 1)
+    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.bool_or(is_open).alias("any_open"))
     compared = (
-        kinds.join(kinds.where("times = 1").select("core").distinct(), "core")
+        kinds.join(cores.where("kinds > 1 and any_open").select("core"), "core")
         .groupBy("one.row")
-        .agg(F.collect_list(F.struct("one.first", "one.last", (F.col("times") == 1).alias("open"))).alias("runs"))
-    )
-    strings = (
-        texts.join(compared, "row")
-        .select("row", F.explode(F.arrow_udf(strings_of_runs, STRINGS)("doc", "runs")).alias("s"))
-        .select("row", "s.*")
+        .agg(F.collect_list(F.struct("one.anchor", "one.first", "one.last", is_open.alias("open"))).alias("runs"))
     )
-    found = strings.groupBy("string").count().where("count > 1").select("string")
-    single = strings.where("open").join(found, "string").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
-    return again.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
+    return again.select("row", "first", "last"), compared
+
+
+def take_apart(texts: DataFrame, compared: DataFrame, width: int) -> DataFrame:
+    """The pieces of up to ``width`` strings of the runs that ``settle`` left."""
+    pieces = F.explode(pieces_of_runs(width)("doc", "runs")).alias("piece")
+    return texts.join(compared, "row").select("row", pieces).select("row", "piece.*")
+
+
+def repeated_strings(texts: DataFrame) -> DataFrame:
+    """``row`` and ``repeated``: the first and last of strings in a row that all occur elsewhere."""
+    runs, compared = settle(shared_runs(texts).withColumn("open", F.lit(True)))
+    pieces, compared = settle(take_apart(texts, compared, PIECE))
+    strings = take_apart(texts, compared, 1).select("row", "first", "last", "core", "open")
+    found = strings.groupBy("core").count().where("count > 1").select("core")
+    single = strings.where("open").join(found, "core").select("row", "first", "last")
+    return runs.union(pieces).union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
