@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -167,7 +167,9 @@ def shared_runs(texts: DataFrame) -> DataFrame:
     """The runs of all texts whose core occurs more than once, saved."""
     runs = texts.select("row", F.explode(F.arrow_udf(runs_of_texts, RUNS)("doc.text")).alias("run")).select("row", "run.*")
     folder = work_dir(texts.sparkSession, "runs")
-    runs.join(runs.groupBy("core").count().where("count > 1").select("core"), "core").write.parquet(folder)
+    # Counted in a window, so that runs are found and shuffled once.
+    times = F.count("*").over(Window.partitionBy("core"))
+    runs.withColumn("times", times).where("times > 1").drop("times").write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
