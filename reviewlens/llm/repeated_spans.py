@@ -163,37 +163,38 @@ def without_spans(docs: pa.Array, repeated: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
 
 
-def shared_runs(texts: DataFrame) -> DataFrame:
-    """The runs of all texts whose core occurs more than once, saved."""
-    runs = texts.select("row", F.explode(F.arrow_udf(runs_of_texts, RUNS)("doc.text")).alias("run")).select("row", "run.*")
-    folder = work_dir(texts.sparkSession, "runs")
-    # Counted in a window, so that runs are found and shuffled once.
-    times = F.count("*").over(Window.partitionBy("core"))
-    runs.withColumn("times", times).where("times > 1").drop("times").write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
-
-
 def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part open runs into those that occur again as a whole and those to be taken apart.
 
     The first table has ``row``, ``first`` and ``last``.  The second has ``row`` and
     ``runs``: runs that occur once but share their core, marked ``open``, and one run of
     each other kind with such a core, to compare them with.
+
+    Runs are shuffled once, by core, for all windows.  What is found is saved, so that the
+    space of that shuffle is free again before the next one.
     """
-    kinds = runs.groupBy("core", "whole").agg(
-        F.count("*").alias("times"),
-        F.bool_or("open").alias("open"),
-        F.min(F.struct("row", "anchor", "first", "last")).alias("one"),
+    core, kind = Window.partitionBy("core"), Window.partitionBy("core", "whole")
+    single = F.col("open") & (F.col("times") == 1)
+    found = (
+        runs.withColumn("times", F.count("*").over(kind))
+        .withColumn("number", F.row_number().over(kind.orderBy("row", "first")))
+        .withColumn("shared", (F.count("*").over(core) > 1) & F.max(single).over(core))
+        .select(
+            *("row", "anchor", "first", "last"),
+            single.alias("open"),
+            (F.col("open") & (F.col("times") > 1)).alias("again"),
+            (F.col("shared") & (F.col("number") == 1)).alias("compared"),
+        )
+        .where("again or compared")
     )
-    again = runs.where("open").join(kinds.where("times > 1 and open").select("core", "whole"), ["core", "whole"])
-    is_open = F.col("open") & (F.col("times") == 1)
-    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.bool_or(is_open).alias("any_open"))
-    compared = (
-        kinds.join(cores.where("kinds > 1 and any_open").select("core"), "core")
-        .groupBy("one.row")
-        .agg(F.collect_list(F.struct("one.anchor", "one.first", "one.last", is_open.alias("open"))).alias("runs"))
+    folder = work_dir(runs.sparkSession, "runs")
+    found.write.parquet(folder)
+    saved = runs.sparkSession.read.parquet(folder)
+    compared = saved.where("compared").groupBy("row")
+    return (
+        saved.where("again").select("row", "first", "last"),
+        compared.agg(F.collect_list(F.struct("anchor", "first", "last", "open")).alias("runs")),
     )
-    return again.select("row", "first", "last"), compared
 
 
 def take_apart(texts: DataFrame, compared: DataFrame, width: int) -> DataFrame:
@@ -204,12 +205,14 @@ def take_apart(texts: DataFrame, compared: DataFrame, width: int) -> DataFrame:
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """``row`` and ``repeated``: the first and last of strings in a row that all occur elsewhere."""
-    runs, compared = settle(shared_runs(texts).withColumn("open", F.lit(True)))
+    runs = texts.select("row", F.explode(F.arrow_udf(runs_of_texts, RUNS)("doc.text")).alias("run"))
+    again, compared = settle(runs.select("row", "run.*", F.lit(True).alias("open")))
     pieces, compared = settle(take_apart(texts, compared, PIECE))
-    strings = take_apart(texts, compared, 1).select("row", "first", "last", "core", "open")
-    found = strings.groupBy("core").count().where("count > 1").select("core")
-    single = strings.where("open").join(found, "core").select("row", "first", "last")
-    return runs.union(pieces).union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
+    times = F.count("*").over(Window.partitionBy("core"))
+    strings = take_apart(texts, compared, 1).select("row", "first", "last", "open", times.alias("times"))
+    strings = strings.where("open and times > 1").select("row", "first", "last")
+    repeated = again.union(pieces).union(strings).groupBy("row")
+    return repeated.agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
