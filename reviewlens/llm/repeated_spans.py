@@ -176,9 +176,11 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     core, kind = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     single = F.col("open") & (F.col("times") == 1)
     found = (
-        runs.withColumn("times", F.count("*").over(kind))
+        # The wider window comes first: its shuffle serves the narrower ones too.
+        runs.withColumn("members", F.count("*").over(core))
+        .withColumn("times", F.count("*").over(kind))
         .withColumn("number", F.row_number().over(kind.orderBy("row", "first")))
-        .withColumn("shared", (F.count("*").over(core) > 1) & F.max(single).over(core))
+        .withColumn("shared", (F.col("members") > 1) & F.max(single).over(core))
         .select(
             *("row", "anchor", "first", "last"),
             single.alias("open"),
