@@ -7,7 +7,8 @@ with too few words left is rejected.
 
 Near copies of one document share all their lines without any of them being
 boilerplate.  They count once: documents are told apart by a sketch, the least and
-the greatest hash of their words, which near copies mostly have in common.
+the greatest hash of their five-word windows, which near copies mostly have in common
+and unrelated texts do not.
 
 All steps are DataFrame expressions.  A document's text never takes part in a
 shuffle: only line hashes do, and the few lines above a limit come back as one
@@ -99,13 +100,17 @@ def boilerplate_lines(
     text = F.col("text")
     sketched = docs.select(
         host_key(F.col(host)).alias("host_key"),
-        F.transform(words_of(text), lambda w: F.xxhash64(w)).alias("hashes"),
+        words_of(text).alias("words"),
         F.array_distinct(line_keys(with_a_word(lines_of(text)))).alias("lines"),
+    ).select("host_key", "words", "lines", windows_of("words").alias("windows"))
+    # A text too short for a window is told apart by all its words.
+    sketch = F.when(F.size("windows") > 0, F.xxhash64(F.array_min("windows"), F.array_max("windows"))).otherwise(
+        F.xxhash64("words")
     )
     # The null line stands for the document itself, so one pass counts both.
     lines = sketched.select(
         "host_key",
-        F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("sketch"),
+        sketch.alias("sketch"),
         F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"),
     ).distinct()
     counts = lines.groupBy("host_key", "line").agg(F.count("*").alias("documents"))

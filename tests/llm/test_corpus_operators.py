@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.llm import (
     fingerprints,
@@ -112,12 +113,23 @@ def test_quality_removes_boilerplate_but_not_copies(spark):
     banner = "Home Shop About Contact"
     own = lambda k: prose(k) + f" name{k} place{k * 7}\nyear{k * 13} road{k * 17} number{k * 19}"
     page = [(k, f"{banner}\n{own(k)}", "h") for k in range(200)] + [(300, f"{banner}\nkara", "h")]
-    copies = [(400 + k, prose(500), "h") for k in range(50)]
+    # More than 20 pages share some one-word lines of the prose, so the copies get lines of their own.
+    copied = f"{prose(500)}\n".replace("\n", " copied\n").strip()
+    copies = [(400 + k, copied, "h") for k in range(50)]
     docs = spark.createDataFrame(page + copies, "doc_id long, text string, source string")
     found = {r["doc_id"]: r["quality"] for r in quality.apply_quality_rules(docs).collect()}
     assert all(found[k]["kept"] and banner not in found[k]["clean_text"] for k in range(200))
     assert not found[300]["kept"]
-    assert all(found[400 + k]["kept"] and found[400 + k]["clean_text"] == prose(500) for k in range(50))
+    assert all(found[400 + k]["kept"] and found[400 + k]["clean_text"] == copied for k in range(50))
+
+
+def test_line_shares_count_unrelated_texts_of_the_same_words(spark):
+    lines = lambda k: ("Home Shop About\n" if k < 45 else "") + ("Free delivery today\n" if k >= 276 else "")
+    docs = spark.createDataFrame([(lines(k) + prose(k, 600), "h") for k in range(300)], "text string, source string")
+    found = quality.boilerplate_lines(docs, max_share=0.1, max_documents=5).collect()
+    banner = spark.range(1).select(quality.line_keys(F.array(F.lit("Home Shop About")))).first()[0]
+    slogan = spark.range(1).select(quality.line_keys(F.array(F.lit("Free delivery today")))).first()[0]
+    assert set(banner) <= set(found[0]["boilerplate"]) and set(slogan).isdisjoint(found[0]["boilerplate"])
 
 
 @pytest.mark.parametrize("leaf", [1, 7, 50])
