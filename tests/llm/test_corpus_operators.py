@@ -75,7 +75,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert group[32] == 1 and group[10] == 10
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    ids = [r["doc_id"] for r in kept.collect()]
+    survivors = kept.collect()
+    group_of = {}
+    for i, a in enumerate(sets):
+        tied = {i} | {group_of[j] for j in range(i) if like(a, sets[j])}
+        group_of = {j: i if g in tied else g for j, g in group_of.items()} | {i: i}
+    assert Counter(group_of[texts.index(r["text"] or "")] for r in survivors) == Counter(set(group_of.values()))
+    ids = [r["doc_id"] for r in survivors]
     assert {30, 31, 32}.isdisjoint(ids) and {0, 1, 10}.issubset(ids) and ids.count(5) == 1
 
 
