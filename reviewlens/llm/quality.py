@@ -81,8 +81,15 @@ def with_a_word(lines: Column | str) -> Column:
 
 
 def line_keys(lines: Column) -> Column:
-    """Hashes of lines without regard to case, white space and digits."""
-    return F.transform(lines, lambda line: F.xxhash64(F.lower(F.regexp_replace(line, r"[\x20\x09-\x0D0-9]+", ""))))
+    """Hashes of lines without regard to case, white space and the value of numbers in them.
+
+    Numbers in a line without letters are what it says, so there they count.  Blank
+    lines and those of digits only have no key: they are no boilerplate, however
+    many documents hold them.
+    """
+    bare = F.transform(lines, lambda line: F.lower(F.regexp_replace(line, f"{SPACE}+", "")))
+    alike = lambda line: F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
+    return F.transform(bare, lambda line: F.when(line.rlike("[^0-9]"), F.xxhash64(alike(line))))
 
 
 def host_key(host: Column) -> Column:
@@ -101,7 +108,7 @@ def boilerplate_lines(
     sketched = docs.select(
         host_key(F.col(host)).alias("host_key"),
         words_of(text).alias("words"),
-        F.array_distinct(line_keys(with_a_word(lines_of(text)))).alias("lines"),
+        F.array_compact(F.array_distinct(line_keys(lines_of(text)))).alias("lines"),
     ).select("host_key", "words", "lines", windows_of("words").alias("windows"))
     # A text too short for a window is told apart by all its words.
     sketch = F.when(F.size("windows") > 0, F.xxhash64(F.array_min("windows"), F.array_max("windows"))).otherwise(
@@ -153,7 +160,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **l
     )
     flagged = with_repeated_words(flagged, "windows")
     text = F.col("doc.text")
-    own = lambda _, i: ~F.array_contains("boilerplate", F.get("keys", i))
+    own = lambda _, i: ~F.coalesce(F.array_contains("boilerplate", F.get("keys", i)), F.lit(False))
     flagged = flagged.withColumn("changed", F.coalesce(F.arrays_overlap("keys", "boilerplate"), F.lit(False)))
     clean = F.when(F.col("changed"), F.array_join(F.filter("lines", own), "\n")).otherwise(text)
     measured = flagged.select(

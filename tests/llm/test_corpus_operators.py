@@ -138,6 +138,14 @@ def test_line_shares_count_unrelated_texts_of_the_same_words(spark):
     assert set(banner) <= set(found[0]["boilerplate"]) and set(slogan).isdisjoint(found[0]["boilerplate"])
 
 
+def test_quality_keeps_numbers_and_blank_lines(spark):
+    own = lambda k: "\n\n".join(f"{w} {prose(k * 9 + i, 4)} {w}".replace("\n", " ") for i, w in enumerate("abcd"))
+    table = lambda k: f"{1900 + k}\n{k % 7}\n{k}.{k + 1}\n\n{own(k)}"
+    docs = spark.createDataFrame([(k, f"Page {k} of 300\n{table(k)}", "h") for k in range(100)], "doc_id int, text string, source string")
+    found = {r["doc_id"]: r["quality"]["clean_text"] for r in quality.apply_quality_rules(docs).collect()}
+    assert found == {k: table(k) for k in range(100)}
+
+
 @pytest.mark.parametrize("leaf", [1, 7, 50])
 def test_encoding_in_parts_equals_encoding_whole(leaf):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenization.RANKS_FILE), "rb") as file:
