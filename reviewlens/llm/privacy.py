@@ -117,14 +117,30 @@ SPELLED_DIGITS = re.compile(
     rf"(?<!\w)(?:plus[\s-]+)?{DIGIT_WORD}(?:(?:[\s,-]+|{DOT_WORD}){DIGIT_WORD}){{2,}}(?!\w)", re.IGNORECASE
 )
 DIGIT_TOKEN = re.compile(rf"(plus)[\s-]+|({DIGIT_WORD})|({DOT_WORD})|([\s,-]+)", re.IGNORECASE)
+#: Words before "at" that lead to a place or a site and are nobody's name.
+NO_NAME = (
+    r"(?:am|are|available|be|been|found|her|him|hosted|is|it|look|looked|looking|me|more|online|or|and|them|us|visit|was|were|you)"
+)
+#: A host that can take mail: it ends in letters of one case, unlike a time, a price or the end of a sentence.
+MAIL_HOST = r"(?!www\.)(?:[A-Za-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})(?![A-Za-z0-9-])"
+#: The bare word "at" before a plain host, where it is no sign.
+PROSE_AT = (
+    rf"(?:{NO_NAME}\s+at\s+[A-Za-z0-9-]+\.[A-Za-z0-9-]|"
+    rf"[A-Za-z0-9._%+-]+\s+at\s+(?!{MAIL_HOST})[A-Za-z0-9-]+\.[A-Za-z0-9-])"
+)
 #: A spelled at sign counts only between a name and a host with a dot, spelled or not.
 DISGUISED_EMAIL = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:(?P<dots>{DOT_WORD})[A-Za-z0-9_%+-]+)?"
+    rf"(?<![A-Za-z0-9._%+-])(?!{PROSE_AT})[A-Za-z0-9._%+-]+(?:(?P<dots>{DOT_WORD})[A-Za-z0-9_%+-]+)?"
     rf"(?:{AT_WORD}|@)[A-Za-z0-9-]+(?:(?:{DOT_WORD}|\.)[A-Za-z0-9-]+)+",
     re.IGNORECASE,
 )
 SPELLED_SIGN = re.compile(rf"(?P<at>{AT_WORD})|(?P<dot>{DOT_WORD})", re.IGNORECASE)
-SIGN_HINT = re.compile(r"[\s\[({<](?:dot|punkt|point|punto)[\s\])}>]|[\[({<]\s*(?:at|@|arroba)\s*[\])}>]", re.IGNORECASE)
+#: Stands in every text that has a disguised address.
+SIGN_HINT = re.compile(
+    r"[\s\[({<](?:dot|punkt|point|punto)[\s\])}>]|[\[({<]\s*(?:at|@|arroba)\s*[\])}>]"
+    r"|\s(?:at|arroba)\s+[A-Za-z0-9-]+\.[A-Za-z0-9-]",
+    re.IGNORECASE,
+)
 
 
 class Rewrite:

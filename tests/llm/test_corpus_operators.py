@@ -174,6 +174,11 @@ def test_personal_data_plain_and_disguised():
         ("phone", "plus one two zero two five five five zero one four three", False)
     ]
     assert privacy.redact("x a@b.example y") == "x <EMAIL> y"
+    for rest in ("", " That is the point here."):
+        assert privacy.redact(f"write to john at example.com.{rest}") == f"write to <EMAIL>.{rest}"
+        assert privacy.redact(f"look at jo.doe at mail.example.com{rest}") == f"look at <EMAIL>{rest}"
+        for prose_at in ("closed at 10.15 today", "find us at example.com", "was at home.Then left", "read at www.example.com"):
+            assert privacy.redact(prose_at + rest) == prose_at + rest
 
 
 def test_mix_meets_targets_to_the_word(docs, rows):
