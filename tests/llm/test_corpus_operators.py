@@ -247,6 +247,31 @@ def test_licenses_are_named_and_prose_is_not(spark):
     assert {r["doc_id"]: r["family"] for r in found} == {500: "MIT", 501: "CC-BY-NC", 502: "GPL"}
 
 
+def test_wrapped_licenses_are_named(spark):
+    wrapped = {
+        500: (
+            "MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+            "of this software and associated documentation files (the \"Software\"), to deal\n"
+            "in the Software without restriction, including without limitation the rights",
+        ),
+        501: (
+            "BSD",
+            "Redistribution and use in source and binary forms, with or without\n"
+            "modification, are permitted provided that the following conditions are met:",
+        ),
+        502: (
+            "GPL",
+            "This program is free software: you can redistribute it and/or modify\n"
+            "it under the terms of the GNU General Public License as published by\n"
+            "the Free Software Foundation, either version 3 of the License, or",
+        ),
+    }
+    texts = [(k, prose(k)) for k in range(60)] + [(k, f"{prose(k)}\n{n}\n{prose(k + 9)}") for k, (_, n) in wrapped.items()]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(k, family) for k, (family, _) in wrapped.items()]
+
+
 def test_empty_tables(empty):
     assert near_duplicates.join_near_duplicates(empty).count() == 0
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
