@@ -83,6 +83,22 @@ def compact_json(c, schema: str) -> Column:
     return F.coalesce(F.to_json(F.from_json(c, schema, {"allowSingleQuotes": "true"})), c)
 
 
+def name_paths(c) -> Column:
+    """The lists of names in JSON text, or null unless the text is exactly one list of
+    lists of strings (anything after it, single quotes, numbers and nulls all spoil it)."""
+    c = _col(c)
+    # Read as the only element of a list, and as the first of two: no text passes both that
+    # holds more than one value or closes the list itself.
+    alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    followed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    found = F.try_variant_get(alone, "$", "array<array<array<string>>>")
+    names = "ARRAY<ARRAY<ARRAY<STRING>>>"
+    right = F.schema_of_variant(alone).isin(names, names.replace("STRING", "VOID"), "ARRAY<ARRAY<VOID>>")
+    right &= (F.size(found) == 1) & (F.size(F.try_variant_get(followed, "$", "array<variant>")) == 2)
+    whole = F.forall(found[0], lambda path: path.isNotNull() & F.forall(path, lambda name: name.isNotNull()))
+    return F.when(right & whole, found[0])
+
+
 def md5_prefix(s) -> Column:
     """The first 8 hex digits of the MD5 digest of the UTF-8 string, as an integer in [0, 2^32)."""
     return F.conv(F.substring(F.md5(_col(s)), 1, 8), 16, 10).cast("bigint")

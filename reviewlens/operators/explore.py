@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import rating_class, utc_date
+from ..functions.columns import name_paths, rating_class, utc_date
 
 
 def rating_distribution(clean: DataFrame) -> DataFrame:
@@ -150,10 +150,39 @@ def monthly_review_trend(clean: DataFrame) -> DataFrame:
 
 
 def category_names(categories_col: str = "categories"):
-    """The set of category names in any path of a JSON list-of-lists, each once."""
-    paths = F.from_json(F.col(categories_col), "array<array<string>>")
-    names = F.array_distinct(F.flatten(F.filter(paths, lambda p: p.isNotNull())))
-    return F.filter(names, lambda n: n.isNotNull())
+    """The set of category names in any path of a JSON list of lists, each once."""
+    return F.array_distinct(F.flatten(name_paths(categories_col)))
+
+
+def category_paths(products: DataFrame) -> DataFrame:
+    """One row per product, category path and position in the path.
+
+    ``node`` holds the names from the top of the tree down to this one, so equal names
+    under different parents stay apart."""
+    paths = products.select("asin", F.posexplode(name_paths("categories")).alias("path_no", "path"))
+    return paths.select("asin", "path_no", "path", F.posexplode("path").alias("level", "category")).select(
+        "asin", "path_no", "level", "category", F.slice("path", F.lit(1), F.col("level") + 1).alias("node")
+    )
+
+
+def category_tree_ratings(paths: DataFrame, clean: DataFrame) -> DataFrame:
+    """Ratings rolled up the category tree: one row per node of ``paths``, each review once
+    per node.  ``n_products`` counts products with the node, reviewed or not.
+
+    Reviews are first reduced to one row per product, so a product with many reviews
+    weighs no more than another when it meets its nodes."""
+    rated = clean.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return (
+        paths.select("node", "asin")
+        .distinct()
+        .join(rated, "asin", "left")
+        .groupBy("node")
+        .agg(
+            F.count(F.lit(1)).alias("n_products"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_reviews"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        )
+    )
 
 
 def category_rating_stats(clean: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import explore, similarity
+from ..operators.keyed import pick_per_key
+from ..schemas import PRODUCT_COLUMNS
+from ..session import work_dir
 from . import base
 from .cleaning import CLEAN_ROWS_SQL
 
@@ -141,17 +144,50 @@ def category_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return explore.category_rating_stats(base.clean(spark, root))
 
 
+# Lists of lists of strings in JSON text, and nothing else, written in SQL for the tests.
+_PATHS = """CASE WHEN json_valid(categories) AND json_type(categories) = 'ARRAY'
+     AND len(list_filter(CAST(CAST(categories AS JSON) AS JSON[]), lambda p: json_type(p) <> 'ARRAY')) = 0
+     AND len(list_filter(flatten(CAST(CAST(categories AS JSON) AS JSON[][])), lambda n: json_type(n) <> 'VARCHAR')) = 0
+     THEN CAST(CAST(categories AS JSON) AS VARCHAR[][]) END"""
+
 CATEGORY_RATING_STATS_SQL = (
     CLEAN_ROWS_SQL
-    + """,
-names AS (
-  SELECT asin, rating,
-         list_distinct(flatten(CAST(try_cast(categories AS JSON) AS VARCHAR[][]))) AS cats
-  FROM clean
-),
+    + f""",
+names AS (SELECT asin, rating, list_distinct(flatten({_PATHS})) AS cats FROM clean),
 flat AS (SELECT asin, rating, unnest(cats) AS category FROM names)
 SELECT category, count(DISTINCT asin) AS n_products, count(*) AS n_reviews, avg(rating) AS mean_rating
-FROM flat WHERE category IS NOT NULL GROUP BY category"""
+FROM flat GROUP BY category"""
+)
+
+
+def product_category_paths(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every product's category paths, name by name.  Ratings per node of the category
+    tree are written to ``target``."""
+    stored = base.products(spark, root).select(*PRODUCT_COLUMNS).where(F.col("asin").isNotNull())
+    paths = explore.category_paths(pick_per_key(stored, ["asin"], []))
+    target = target or work_dir(spark, "category_tree_ratings")
+    explore.category_tree_ratings(paths, base.clean(spark, root)).write.mode("overwrite").parquet(target)
+    return paths
+
+
+_PATH_ROWS_SQL = f"""
+one AS (SELECT asin, categories FROM (
+          SELECT *, row_number() OVER (PARTITION BY asin ORDER BY title NULLS FIRST, price NULLS FIRST,
+                                       brand NULLS FIRST, categories NULLS FIRST) AS rn
+          FROM products WHERE asin IS NOT NULL) WHERE rn = 1),
+paths AS (SELECT asin, unnest(p) AS path, generate_subscripts(p, 1) - 1 AS path_no FROM (SELECT asin, {_PATHS} AS p FROM one)),
+steps AS (SELECT asin, path_no, path, unnest(path) AS category, generate_subscripts(path, 1) - 1 AS level FROM paths),
+nodes AS (SELECT asin, CAST(path_no AS INTEGER) AS path_no, CAST(level AS INTEGER) AS level, category,
+                 path[1:level + 1] AS node FROM steps)
+"""
+
+PRODUCT_CATEGORY_PATHS_SQL = f"WITH {_PATH_ROWS_SQL} SELECT * FROM nodes"
+
+CATEGORY_TREE_RATINGS_SQL = (
+    CLEAN_ROWS_SQL
+    + f""", {_PATH_ROWS_SQL}
+SELECT node, count(DISTINCT n.asin) AS n_products, count(c.asin) AS n_reviews, avg(rating) AS mean_rating
+FROM (SELECT DISTINCT node, asin FROM nodes) n LEFT JOIN clean c ON c.asin = n.asin GROUP BY node"""
 )
 
 

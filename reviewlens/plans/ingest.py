@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
 from ..operators.keyed import latest_first, latest_per_key, pick_per_key
+from ..operators.versions import compare_versions
 from ..schemas import CLEAN_SCHEMA, JOINED_COLUMNS, JOINED_SCHEMA, PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEW_KEY
 from ..session import work_dir
 from ..sources import ratings as rating_files
@@ -212,6 +213,22 @@ def merge_product_dump(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(target)
 
 
+def metadata_reload_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What loading the newer metadata dump in place of the stored products would do: the
+    products it adds, drops or changes, and how many stored reviews each concerns."""
+    one_per_asin = lambda df: pick_per_key(df.select(*PRODUCT_COLUMNS).where(F.col("asin").isNotNull()), ["asin"], [])
+    changes = compare_versions(one_per_asin(base.products(spark, root)), one_per_asin(product_dump(spark, root)), "asin")
+    reviewed = base.reviews(spark, root).groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return changes.join(reviewed, "asin", "left").select(
+        "asin",
+        "change",
+        "changed_fields",
+        F.col("old.price").alias("old_price"),
+        F.col("new.price").alias("new_price"),
+        F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
+    )
+
+
 def review_problems(df: DataFrame) -> DataFrame:
     """Add ``problems``: the names of the rules a stored review row breaks, in order
     null_key, bad_rating, bad_helpful, bad_time; empty for a valid row."""

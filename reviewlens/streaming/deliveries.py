@@ -20,6 +20,8 @@ consumed, and the batch outputs make the results exactly-once.
   final table does not depend on how deliveries are cut into batches.
 * ``run_product_rating_stats`` maintains per-product rating counts and means
   next to the keyed table, recomputing only the products a batch touches.
+* ``run_merge_activity`` tells, per delivery day, how many records added a review to
+  the keyed table, edited one or left it as it was.
 * ``run_daily_review_counts`` counts reviews per review day with a 30-day
   watermark: a delivery day drops records older than the latest review time of
   all earlier delivery days minus 30 days.
@@ -168,6 +170,50 @@ def run_product_rating_stats(spark: SparkSession, source: str, target: str, chec
     return stats.where(F.col("batch_id") == last).select("asin", "n_ratings", "mean_rating")
 
 
+def merge_effects(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each of ``records`` does to the keyed table, when they arrive one by one after
+    ``stored``: ``effect`` is ``new``, ``edit`` (at least as late as the stored row, with
+    another value) or ``noop`` (a repeat or an older version).
+
+    A record meets the latest of all earlier ones of its key, which a running maximum
+    gives.  One task sees the records of a key, so what a batch takes in bounds it."""
+    rest = [c for c in REVIEW_COLUMNS if c not in REVIEW_KEY]
+    version = F.struct(F.col("unixReviewTime").alias("__t"), *ARRIVAL, *rest)
+    rows = stored.withColumn("__old", F.lit(True)).unionByName(records.withColumn("__old", F.lit(False)))
+    earlier = Window.partitionBy(*REVIEW_KEY).orderBy(F.desc("__old"), *ARRIVAL)
+    before = F.max(version).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    met = F.col("__before")
+    late_enough = met["__t"].isNull() | F.coalesce(F.col("unixReviewTime") >= met["__t"], F.lit(False))
+    same = F.struct(*rest).eqNullSafe(F.struct(*[met[c].alias(c) for c in rest]))
+    effect = F.when(met.isNull(), "new").when(late_enough & ~same, "edit").otherwise("noop")
+    return rows.withColumn("__before", before).where(~F.col("__old")).withColumn("effect", effect).drop("__old", "__before")
+
+
+def _activity_batch(spark: SparkSession, target: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = _last_version(spark, f"{target}/versions", batch_id)
+        parsed = _parsed_with_arrival(batch).where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull())
+        records = parsed.select(*previous.columns)
+        count = lambda effect: F.count_if(F.col("effect") == effect)
+        activity = merge_effects(records, previous).groupBy(F.col("__day").alias("day")).agg(
+            count("new").alias("n_new"), count("edit").alias("n_edits"), count("noop").alias("n_noops")
+        )
+        _write_partition(activity, f"{target}/activity", batch_id)
+        _write_partition(_latest_arrival(previous.unionByName(records)), f"{target}/versions", batch_id)
+
+    return handle
+
+
+def run_merge_activity(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream deliveries into the keyed review table and count, per delivery day, the
+    records that added, edited or did not change a review."""
+    stream = delivery_stream(spark, source, files_per_batch)
+    _run(stream.writeStream.foreachBatch(_activity_batch(spark, target)), checkpoint)
+    activity = spark.read.schema("day string, n_new long, n_edits long, n_noops long, batch_id long").parquet(f"{target}/activity")
+    sums = activity.groupBy(F.to_date("day").alias("delivery_day")).agg(*[F.sum(c).alias(c) for c in ("n_new", "n_edits", "n_noops")])
+    return sums.select("delivery_day", F.expr("n_new + n_edits + n_noops").alias("n_records"), "n_new", "n_edits", "n_noops")
+
+
 def _daily_batch(spark: SparkSession, target: str, delay_days: int):
     counts_path = f"{target}/counts"
     marks_path = f"{target}/max_times"
