@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import helpful_flag, is_missing, review_length
-from ..schemas import CLEAN_COLUMNS, REVIEW_KEY
+from ..schemas import CLEAN_COLUMNS
 from .encoding import dense_codes
-from .keyed import latest_per_key
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -37,10 +36,10 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.where(~cond)
 
 
-def clean_reviews(joined: DataFrame, with_codes: bool = True) -> DataFrame:
+def clean_reviews(keyed: DataFrame, with_codes: bool = True) -> DataFrame:
     """Build the clean review table from joined review rows.
 
-    1. one row per (asin, reviewerID), the latest version winning;
+    1. start from one row per (asin, reviewerID), as ``keyed_reviews`` gives them;
     2. drop the sparse ``price`` and ``brand`` columns *before* the null filter,
        so their nulls cost no rows;
     3. drop rows with any null or NaN (empty text stays);
@@ -50,7 +49,6 @@ def clean_reviews(joined: DataFrame, with_codes: bool = True) -> DataFrame:
     With ``with_codes=False`` step 5 is skipped (the rows are the same), which
     spares the two global rankings for jobs that do not use the codes.
     """
-    keyed = latest_per_key(joined, REVIEW_KEY)
     pruned = drop_columns(keyed, ("price", "brand"))
     complete = drop_incomplete_rows(pruned)
     renamed = rename_columns(complete, {"overall": "rating"})

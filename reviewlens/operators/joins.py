@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import JOINED_COLUMNS
+from ..schemas import JOINED_COLUMNS, PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEW_KEY
 from ..session import cut_lineage
+from .keyed import latest_per_key, pick_per_key
 
 
 def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,6 +34,16 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return r.join(p, "asin", "inner").select(*JOINED_COLUMNS)
 
 
+def keyed_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """``enrich_reviews`` reduced to one row per (asin, reviewerID): the latest review, ties
+    going to the row smallest in the other columns, those of the product last.
+
+    All of a key's rows share their product, so both sides are reduced before they meet,
+    and product texts are not moved with reviews that would be dropped."""
+    one_product = pick_per_key(products.select(*PRODUCT_COLUMNS).where(F.col("asin").isNotNull()), ["asin"], [])
+    return enrich_reviews(latest_per_key(reviews.select(*REVIEW_COLUMNS), REVIEW_KEY), one_product)
+
+
 def hot_keys(anchors: DataFrame, partners: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows on either side, with the number of
     buckets each side is cut into.  One aggregation over the key column of both

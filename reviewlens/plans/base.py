@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_reviews
-from ..operators.joins import enrich_reviews
+from ..operators.joins import enrich_reviews, keyed_reviews
 from ..sources.tables import load
 
 
@@ -28,9 +28,14 @@ def joined(spark: SparkSession, root: str) -> DataFrame:
     return enrich_reviews(reviews(spark, root), products(spark, root))
 
 
+def keyed(spark: SparkSession, root: str) -> DataFrame:
+    """The joined table with one row per (asin, reviewerID)."""
+    return keyed_reviews(reviews(spark, root), products(spark, root))
+
+
 def clean(spark: SparkSession, root: str, with_codes: bool = False) -> DataFrame:
     """The clean review table; codes only when asked for (the rows are the same)."""
-    return clean_reviews(joined(spark, root), with_codes=with_codes)
+    return clean_reviews(keyed(spark, root), with_codes=with_codes)
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:

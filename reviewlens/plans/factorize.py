@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import TWO_TO_32, md5_prefix
 from ..operators import factorization as fz
 from ..operators import metrics, predictors, splits
-from ..operators.keyed import latest_per_key
-from ..schemas import REVIEW_KEY
 from ..session import cut_lineage, work_dir
 from ..sources.ratings import int_rating_quarantine, parse_int_ratings
 from ..sources.tables import load
@@ -51,20 +49,19 @@ def als_recommend_users(spark: SparkSession, root: str, n: int = 10) -> DataFram
 def als_recommend_from_table(spark: SparkSession, root: str, n: int = 10, target: str | None = None) -> DataFrame:
     """The whole recommender job on the keyed joined table.
 
-    Keyed joined rows with a rating are split 80/20 (seed 1); ALS is fitted on the
-    training rows with frequency-coded ids; the validation RMSE (with the number
+    Keyed joined rows with a rating get ids coded by frequency and are split 80/20
+    (seed 1); ALS is fitted on the training rows; the validation RMSE (with the number
     of pairs scored) and the top reviewers per product are written beside the
     returned top products per reviewer, which carry raw ids and product titles.
     """
     target = target or work_dir(spark, "als_recommendations")
-    keyed = latest_per_key(base.joined(spark, root), REVIEW_KEY)
-    rated = keyed.where(F.col("overall").isNotNull() & ~F.isnan("overall")).select(
+    rated = base.keyed(spark, root).where(F.col("overall").isNotNull() & ~F.isnan("overall")).select(
         F.col("reviewerID").alias("user"), F.col("asin").alias("item"), F.col("overall").alias("rating")
     )
     held = cut_lineage(splits.random_split(rated, ("item", "user"), (0.8, 0.2), seed=1))
     train = held.where(F.col("split") == "train").select("user", "item", "rating")
     test = held.where(F.col("split") == "test").select("user", "item", "rating")
-    fit = fz.als_fit(train, **ALS_DEFAULTS)
+    fit = fz.als_fit(train, **ALS_DEFAULTS, counted=held)
     metrics.rmse(fz.als_predict(fit, test)).write.mode("overwrite").parquet(f"{target}/validation_rmse")
     fz.als_recommend_users(fit, n).select(
         F.col("item").alias("asin"), "rank", F.col("user").alias("reviewerID"), "score"

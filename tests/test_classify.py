@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.plans import classify
 
@@ -18,6 +20,7 @@ CASES = [
     ("naive_bayes_classifier", classify.naive_bayes_classifier, classify.NAIVE_BAYES_CLASSIFIER_SQL),
     ("confusion_matrix", classify.confusion_matrix, classify.CONFUSION_MATRIX_SQL),
     ("classification_report", classify.classification_report, classify.CLASSIFICATION_REPORT_SQL),
+    ("score_delivered_reviews", classify.score_delivered_reviews, classify.SCORE_DELIVERED_REVIEWS_SQL),
     ("top_terms_by_class", classify.top_terms_by_class, classify.TOP_TERMS_BY_CLASS_SQL),
 ]
 
@@ -29,6 +32,42 @@ def test_text_matches_sql(spark, name, job, sql, scale):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def test_stored_model_scores_without_the_training_tables(spark, scratch):
+    """Deliveries alone are left; a review's own stars and the other deliveries change nothing."""
+    root = os.path.join(data_root(), "sf0.001")
+    classify.train_review_classifier(spark, root, f"{scratch}/model")
+    lines = spark.read.parquet(f"{root}/review_lines.parquet")
+    lines.write.parquet(f"{scratch}/all/review_lines.parquet")
+    starless = F.regexp_replace("line", r'"overall": ?[0-9.]+', '"overall": 2.5')
+    lines.where("line_no % 2 = 0").withColumn("line", starless).write.parquet(f"{scratch}/half/review_lines.parquet")
+    score = lambda name: {
+        (r.asin, r.reviewerID): (r.prediction, round(r.score_gap, 9), r.label)
+        for r in classify.classify_deliveries(spark, f"{scratch}/{name}", f"{scratch}/model").collect()
+    }
+    whole, half = score("all"), score("half")
+    same = [key for key in half if half[key][:2] == whole[key][:2]]
+    assert len(same) >= 0.9 * len(half) > 0  # the others were edited in the other half
+    assert {label for *_, label in half.values()} <= {"Excellent", None}
+
+
+def test_text_model_without_words_or_classes(spark, scratch):
+    from reviewlens.operators import text_model
+
+    schema = "asin string, reviewerID string, label string, reviewText string"
+    rows = [("a", "1", "Good", "bad bad tent"), ("b", "1", "Excellent", "great tent"), ("c", "1", "Excellent", "...")]
+    fit = lambda rows: text_model.fit_text_model(spark.createDataFrame(rows, schema), ["the"], scratch)
+    fit(rows)
+    new = spark.createDataFrame([("x", "1", None, "unseen the"), ("y", "1", None, "bad bad bad"), ("z", "1", None, "great")], schema)
+    score = lambda: {
+        r.asin: r for r in text_model.score_text(text_model.load_text_model(spark, scratch), new, F.lit(None).cast("string")).collect()
+    }
+    found = score()
+    assert found["x"].score_gap == pytest.approx(math.log(2)) and found["x"].prediction == "Excellent"
+    assert found["y"].score_gap < math.log(2) < found["z"].score_gap
+    fit(rows[:1])
+    assert {r.prediction for r in score().values()} == {"Good"}
+
+
 def test_tokenizer_examples(spark):
     from reviewlens.functions.columns import tokenize
 
