@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import TWO_TO_32, md5_prefix
 from ..operators import factorization as fz
-from ..operators import metrics, predictors, splits
+from ..operators import metrics, predictors, splits, tuning
 from ..session import cut_lineage, work_dir
-from ..sources.ratings import int_rating_quarantine, parse_int_ratings
+from ..sources.ratings import asin_rating_quarantine, int_rating_quarantine, parse_asin_ratings, parse_int_ratings
 from ..sources.tables import load
 from . import base
-from .recommend import train_and_test
+from .recommend import RATING_KEYS, rating_holdout, train_and_test
 
 ALS_DEFAULTS = dict(rank=5, max_iter=10, reg=0.01, seed=1)
 
@@ -163,58 +163,84 @@ def compare_recommenders(spark: SparkSession, root: str, models=None, parallelis
     return spark.createDataFrame(rows, "model string, rmse double, n_rows bigint")
 
 
-SVD_GRID = [(e, lr, reg) for e in (10, 15, 20) for lr in (0.003, 0.007, 0.009) for reg in (0.02, 0.04, 0.06)]
+SGD_GRID = [
+    {"epochs": epochs, "lr": lr, "reg": reg}
+    for epochs in (10, 15, 20)
+    for lr in (0.003, 0.007, 0.009)
+    for reg in (0.02, 0.04, 0.06)
+]
 
 
-def svd_grid_search_cv(spark: SparkSession, root: str, factors: int = 100, seed: int = 0) -> DataFrame:
+def svd_grid_search_cv(spark: SparkSession, root: str) -> DataFrame:
     """Tune SVD over epochs x lr x reg by three-fold cross-validation on the training
-    rows, refit the best on all training rows and score it on the test rows.
-
-    All (lr, reg, fold) fits run side by side in the same Spark jobs, keyed by
-    ``fit_id``; the 10- and 15-epoch models are the 20-epoch fits' snapshots, since
-    SGD with a fixed rate passes through them on the way."""
-    from .recommend import rating_holdout
-
+    rows, refit the best on all training rows and score it on the test rows."""
     held = rating_holdout(spark, root)
     train = held.where(F.col("split") == "train")
     test = held.where(F.col("split") == "test").select("user", "item", "rating")
-    rates = sorted({(lr, reg) for _, lr, reg in SVD_GRID})
-    fits = []
-    settings = {}
-    for k, (lr, reg) in enumerate(rates):
-        for fold in range(3):
-            fid = k * 3 + fold
-            settings[fid] = (lr, reg)
-            fits.append((fid, k, fold))
-    # Each fit trains on the other two folds and is scored on its own fold: every
-    # training row is copied to the fits it belongs to with a native explode.
-    def fit_ids(keep):
-        mapping = []
-        for f in range(3):
-            mapping += [F.lit(f), F.array(*[F.lit(fid) for fid, _, g in fits if keep(g, f)])]
-        return F.explode(F.element_at(F.create_map(*mapping), F.col("fold")))
-
-    train_rows = train.select(fit_ids(lambda g, f: g != f).alias("fit_id"), "user", "item", "rating")
-    eval_rows = train.select(fit_ids(lambda g, f: g == f).alias("fit_id"), "user", "item", "rating")
-    epochs = sorted({e for e, _, _ in SVD_GRID})
-    models = fz.sgd_fit(train_rows, settings, factors, max(epochs), seed, snapshots=epochs)
-    scores = {}
-    for e in epochs:
-        preds = fz.sgd_predict(models[e], eval_rows)
-        for row in preds.groupBy("fit_id").agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("r")).collect():
-            scores[(e, row["fit_id"])] = row["r"]
+    found = tuning.grid_search_cv(train, fz.svd_predict, SGD_GRID)
+    refitted = fz.svd_predict(train.select("user", "item", "rating"), test, **SGD_GRID[found.best])
+    test_rmse, _ = metrics.rmse_value(refitted)
+    rows = [
+        (n, p["epochs"], p["lr"], p["reg"], score, n == found.best, test_rmse if n == found.best else None)
+        for n, (p, score) in enumerate(zip(SGD_GRID, found.scores, strict=True))
+    ]
+    return spark.createDataFrame(
+        rows, "grid_index int, n_epochs int, lr_all double, reg_all double, mean_cv_rmse double, chosen boolean, test_rmse double"
+    )
+
+
+def rating_file_holdout(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """Item-first rating lines as ratings with ``split`` and training ``fold``; bad lines go to ``quarantine``.
+
+    A pair rated again keeps its latest rating; without a readable time a line is oldest,
+    and on equal times the later line counts."""
+    lines = load(spark, root, "core_rating_lines")
+    asin_rating_quarantine(lines, prefix=None).write.mode("overwrite").parquet(quarantine)
+    latest = F.max_by("rating", F.struct("time", "source_file", "line_no")).alias("rating")
+    ratings = parse_asin_ratings(lines, prefix=None, with_time=True).groupBy("item", "user").agg(latest)
+    return cut_lineage(splits.train_test_split(ratings, RATING_KEYS, 0.25, 0, k=3))
+
+
+def mean_predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The training mean for every pair: what a model must beat."""
+    return pairs.withColumn("prediction", F.lit(predictors.global_mean(train)))
+
+
+def als_rating_predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """ALS scores of the pairs whose user and item occur in training."""
+    return fz.als_predict(fz.als_fit(train, **ALS_DEFAULTS), pairs)
+
+
+RATING_FILE_MODELS = {
+    "global_mean": mean_predict,
+    "als": als_rating_predict,
+    "nmf": fz.nmf_predict,
+    "coclustering": fz.coclustering_predict,
+    "svd": fz.svd_predict,
+    "svdpp": fz.svdpp_predict,
+}
+
+
+def tune_rating_file_models(
+    spark: SparkSession, root: str, models=None, grids=None, quarantine: str | None = None
+) -> DataFrame:
+    """The whole rating-file job: read, split, tune, refit, and compare on the test rows.
+
+    ``models`` maps names to predictors, ``grids`` the names of those to tune to their
+    settings (default: SVD and SVD++ over epochs x lr x reg).  Test rows take no part in
+    any choice."""
+    models = models or RATING_FILE_MODELS
+    grids = {"svd": SGD_GRID, "svdpp": SGD_GRID} if grids is None else grids
+    held = rating_file_holdout(spark, root, quarantine or work_dir(spark, "rating_quarantine"))
+    folds = held.where(F.col("split") == "train")
+    train = folds.select("user", "item", "rating")
+    test = held.where(F.col("split") == "test").select("user", "item", "rating")
     rows = []
-    for idx, (e, lr, reg) in enumerate(SVD_GRID):
-        k = rates.index((lr, reg))
-        vals = [scores.get((e, k * 3 + f)) for f in range(3)]
-        mean = sum(vals) / 3 if all(v is not None for v in vals) else None
-        rows.append((idx, e, lr, reg, mean))
-    valid = [r for r in rows if r[4] is not None]
-    best = min(valid, key=lambda r: (r[4], r[0]))
-    _, e, lr, reg, _ = best
-    final = fz.sgd_fit(train.select(F.lit(0).alias("fit_id"), "user", "item", "rating"), {0: (lr, reg)}, factors, e, seed)[e]
-    test_rmse, _ = metrics.rmse_value(fz.sgd_predict(final, test.withColumn("fit_id", F.lit(0))))
-    out = [(i, ep, l, rg, m, i == best[0], test_rmse if i == best[0] else None) for i, ep, l, rg, m in rows]
+    for name, model in models.items():
+        found = tuning.grid_search_cv(folds, model, grids[name]) if name in grids else None
+        setting = found.grid[found.best] if found else {}
+        error, n = metrics.rmse_value(model(train, test, **setting))
+        rows.append((name, setting.get("epochs"), setting.get("lr"), setting.get("reg"), found and found.scores[found.best], error, n))
     return spark.createDataFrame(
-        out, "grid_index int, n_epochs int, lr_all double, reg_all double, mean_cv_rmse double, chosen boolean, test_rmse double"
+        rows, "model string, n_epochs int, lr_all double, reg_all double, mean_cv_rmse double, test_rmse double, n_rows bigint"
     )
