@@ -108,8 +108,17 @@ def test_als_laws(spark):
             assert score == pytest.approx(-neg, rel=1e-5)
 
 
+def test_ids_are_coded_by_frequency_before_the_split(spark):
+    rows = [("u1", "b", 1.0), ("u2", "b", 2.0), ("u3", "a", 3.0), ("u3", "b", 3.0), ("u3", "c", 3.0)]
+    table = spark.createDataFrame(rows, "user string, item string, rating double")
+    fit = fz.als_fit(table.where("user = 'u3'"), **factorize.ALS_DEFAULTS, counted=table)
+    assert {r.user: r["__u"] for r in fit.users.collect()} == {"u3": 0, "u1": 1, "u2": 2}
+    assert {r.item: r["__i"] for r in fit.items.collect()} == {"b": 0, "a": 1, "c": 2}
+    assert {r.item for r in fz.als_predict(fit, table).collect()} == {"a", "b", "c"}
+
+
 def test_als_grid_search_laws(spark):
-    grid = [(5, 0.04, 10), (10, 0.04, 10), (5, 0.01, 10)]
+    grid = [(5, 0.04, 10), (15, 0.04, 10), (5, 0.01, 10)]
     scores = factorize.als_grid_search(spark, ROOT, grid=grid).collect()
     assert [r.grid_index for r in sorted(scores, key=lambda r: r.grid_index)] == [0, 1, 2]
     assert len({r.n_scored for r in scores}) == 1
