@@ -1,9 +1,11 @@
 """Resharding that moves the fewest bytes.
 
-Old shards supply bytes and new shards take them, up to equal capacities.  In this
-flow network a byte that stays in place costs nothing and one that moves costs one,
-so the cheapest flow first fills every free edge and then sends what is left over to
-whatever room is left.  Both steps work on one row a shard.
+Old shards supply bytes and new shards take them, up to equal capacities.  A new shard
+can take over the place of one old shard.  In this flow network a byte that stays in
+place costs nothing and one that moves costs one.  A place saves the smaller of what its
+old shard holds and what its new one takes, so the cheapest flow gives the places of the
+largest old shards to new ones, fills these free edges first, and then sends what is
+left over to whatever room is left.  All of this works on one row a shard.
 
 Documents realise the flow.  Within an old shard they are laid out by a hash, and
 the line is cut where one edge's bytes end and the next one's begin.  Large
@@ -60,11 +62,13 @@ def plan_transfers(old: DataFrame, shards: int) -> DataFrame:
     """The cheapest flow from old shards to new ones of equal capacity.
 
     ``old`` has ``old`` (any value that sorts) and ``bytes``.  Returns ``old``,
-    ``shard`` and ``bytes`` of each edge used.  The first old shards in order keep their place.
+    ``shard`` and ``bytes`` of each edge used.  The largest old shards keep their place
+    (the first in order on a tie), so no other flow moves fewer bytes.
     """
     total = F.sum("bytes").over(Window.partitionBy())
     kept = (
-        old.withColumn("shard", F.row_number().over(Window.orderBy("old")) - 1)
+        old.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("bytes"), "old")))
+        .withColumn("shard", F.row_number().over(Window.orderBy(F.col("rank") > shards, "old")) - 1)
         .withColumn("room", F.when(F.col("shard") < shards, total / shards).otherwise(0.0))
         .withColumn("stay", F.least("room", "bytes"))
     )
@@ -148,18 +152,21 @@ def new_shard(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def rewrite_shards(docs: DataFrame, rules: DataFrame, target: str) -> None:
     """Write the shards that gain or lose documents to ``target``, a new folder, as ``shard=<n>``.
 
-    ``docs`` has ``old``, ``place`` and ``size`` besides its own columns.
+    ``docs`` has ``__old``, ``__place`` and ``__size`` besides its own columns, of which one
+    named ``shard`` is replaced.
     """
     flat = rules.select("old", F.explode("ends.shard").alias("shard")).distinct()
     alone = F.count("*").over(Window.partitionBy("old")) + F.count("*").over(Window.partitionBy("shard")) == 2
     affected = flat.withColumn("alone", alone).groupBy("shard").agg(F.min("alone").alias("same")).where("not same")
     capacity = rules.agg(F.max("capacity")).first()[0] or 1.0
     files = int(capacity // FILE_BYTES) + 1
+    own = [c for c in docs.columns if c not in ("shard", "__old", "__place", "__size")]
+    rows = docs.select(F.col("__old").alias("old"), F.col("__place").alias("place"), F.col("__size").alias("size"), F.struct(*own).alias("doc"))
     (
-        new_shard(docs, rules)
+        new_shard(rows, rules)
         .join(affected.select("shard"), "shard")
         .repartition("shard", F.pmod("place", F.lit(files)))
-        .drop("old", "place", "size")
+        .select("doc.*", "shard")
         .write.partitionBy("shard")
         .parquet(target)
     )
@@ -173,14 +180,23 @@ def reshard_documents(spark: SparkSession, root: str, shards: int = SHARDS, targ
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select(
         "*",
-        F.col("_metadata.file_name").alias("old"),
-        place_of(F.col("doc_id"), F.col("text")).alias("place"),
-        document_size(F.col("text")).alias("size"),
+        F.col("_metadata.file_path").alias("__old"),
+        place_of(F.col("doc_id"), F.col("text")).alias("__place"),
+        document_size(F.col("text")).alias("__size"),
     )
     rows = cut_lineage(
-        docs.select("doc_id", "old", "place", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+        docs.select(
+            "doc_id",
+            F.col("__old").alias("old"),
+            F.col("__place").alias("place"),
+            F.col("__size").alias("size"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        )
     )
-    rules = cut_lineage(transfer_rules(rows.select("old", "place", "size"), shards))
+    # Rules are few.  Once they are written Spark knows it, and does not move texts to meet them.
+    folder = work_dir(spark, "transfer_rules")
+    transfer_rules(rows.select("old", "place", "size"), shards).write.parquet(folder)
+    rules = spark.read.parquet(folder)
     rewrite_shards(docs, rules, target or work_dir(spark, "documents"))
     placed = new_shard(rows, rules).withColumn("one", F.lit(1))
     return running_total(placed, "one", ["shard"], "slot").select(

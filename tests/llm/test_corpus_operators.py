@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -218,6 +219,48 @@ def test_transfers_move_only_what_does_not_fit(spark):
     assert flow == {("a", 0): 30, ("b", 1): 10, ("c", 2): 20, ("a", 1): 20, ("a", 2): 10}
 
 
+def fewest_bytes_moved(old: list[int], shards: int) -> float:
+    """Try every way to give new shards the places of old ones."""
+    capacity = sum(old) / shards
+    places = [*range(len(old)), *[None] * shards]
+    stay = lambda homes: sum(min(old[h], capacity) for h in homes if h is not None)
+    return sum(old) - max(stay(homes) for homes in itertools.permutations(places, shards))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_transfers_move_the_fewest_bytes(spark, seed):
+    pick = random.Random(seed)
+    sizes = [pick.choice([1, 10, 60, 100]) for _ in range(pick.randint(1, 5))]
+    shards = pick.randint(1, 4)
+    old = spark.createDataFrame([(f"f{k}", size) for k, size in enumerate(sizes)], "old string, bytes long")
+    flow = resharding.plan_transfers(old, shards).collect()
+    sent, taken = Counter(), Counter()
+    for r in flow:
+        sent[r["old"]] += r["bytes"]
+        taken[r["shard"]] += r["bytes"]
+    assert all(sent[f"f{k}"] == pytest.approx(size) for k, size in enumerate(sizes))
+    assert all(taken[k] == pytest.approx(sum(sizes) / shards) for k in range(shards))
+    homes = dict(enumerate(sorted(sorted(range(len(sizes)), key=lambda k: (-sizes[k], k))[:shards])))
+    stayed = sum(r["bytes"] for r in flow if int(r["old"][1:]) == homes.get(r["shard"]))
+    assert sum(sizes) - stayed == pytest.approx(fewest_bytes_moved(sizes, shards))
+
+
+def test_resharding_keeps_columns_and_files_apart(spark, tmp_path):
+    """Two folders hold files of one name, and the table has columns that the method uses itself."""
+    schema = "doc_id long, text string, size string, old string, place long"
+    for part in range(2):
+        rows = [(k, prose(k, 30), "large", "yes", k) for k in range(part, 60, 2)]
+        folder = tmp_path / "documents.parquet" / f"part={part}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder))
+        next(folder.glob("*.parquet")).rename(folder / "data.parquet")
+    assert resharding.reshard_documents(spark, str(tmp_path), 3, str(tmp_path / "out")).count() == 60
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert {*written.columns} == {"doc_id", "text", "size", "old", "place", "part", "shard"} and written.count() == 60
+    empty = tmp_path / "none" / "documents.parquet"
+    spark.createDataFrame([], schema).write.parquet(str(empty))
+    assert resharding.reshard_documents(spark, str(tmp_path / "none"), 3, str(tmp_path / "out2")).count() == 0
+
+
 def test_fingerprints_estimate_similarity_and_find_pairs(spark, docs):
     near = {r["doc_id"]: r["similarity"] for r in fingerprints.find_similar(docs.where("doc_id = 1"), docs).collect()}
     assert near.keys() == {32} and near[32] == pytest.approx(56 / 57, abs=0.02)
