@@ -290,6 +290,19 @@ def test_licenses_are_named_and_prose_is_not(spark):
     assert {r["doc_id"]: r["family"] for r in found} == {500: "MIT", 501: "CC-BY-NC", 502: "GPL"}
 
 
+def test_licenses_are_told_apart_by_their_own_words(spark):
+    notices = {
+        500: ("SPDX-License-Identifier: MIT", "MIT"),
+        501: ("Licensed under the Eclipse Public License 2.0.", "EPL-2.0"),
+        502: (licenses.NOTICES["AGPL"][0], "AGPL"),
+        503: ("Licensed under the Example Public License 2.0.", "unknown"),
+    }
+    texts = [(k, prose(k, 200)) for k in range(100)] + [(k, f"{prose(k)}\n{n}") for k, (n, _) in notices.items()]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["family"] for r in found} == {k: family for k, (_, family) in notices.items()}
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_wrapped_licenses_are_named(spark):
     wrapped = {
         500: (
