@@ -166,23 +166,16 @@ def mix_sources(docs: DataFrame, **mix) -> DataFrame:
     return take_from_sources(docs, **mix).select(*kept, "mix")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to and including its ``count``-th word."""
-    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
-
-
 def training_order(docs: DataFrame, **mix) -> DataFrame:
     """The documents as the run reads them: in order, repeated as often as the mix takes them.
 
-    The last document of a source ends where its target is met; ``n_chars`` follows the text.
+    Texts stay whole: the document at which a source's target is met is read once more if
+    the mix takes half of it or more, so a source misses its target by half a document at most.
     """
     passes = take_from_sources(docs, **mix).select("*", F.posexplode("mix.positions").alias("number", "position"))
     left = F.col("mix.taken") - F.col("number") * F.col("mix.size")
-    whole = F.col("doc.text")
-    text = F.when(left < F.col("mix.size"), first_words(whole, left)).otherwise(whole)
-    new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return passes.orderBy("position", "doc.doc_id").select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    whole = passes.where(2 * left >= F.col("mix.size"))
+    return whole.orderBy("position", "doc.doc_id").select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A run of digits is tried from its start only: what fails there fails further on.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -110,7 +111,7 @@ DIGIT_WORDS = {
     "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
 DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-DOT_WORD = r"(?:\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|\s+(?:dot|punkt|point|punto)\s+)"
+DOT_WORD = r"(?:\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*|\s+(?:dot|punkt|point|punto)\s+)"
 AT_WORD = r"(?:\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*|\s+(?:at|arroba)\s+)"
 #: At least three spelled digits in a row, so that prose keeps its words.
 SPELLED_DIGITS = re.compile(
@@ -123,9 +124,9 @@ NO_NAME = (
 )
 #: A host that can take mail: it ends in letters of one case, unlike a time, a price or the end of a sentence.
 MAIL_HOST = r"(?!www\.)(?:[A-Za-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})(?![A-Za-z0-9-])"
-#: The bare word "at" before a plain host, where it is no sign.
+#: The bare word "at" before a host, where it is no sign.
 PROSE_AT = (
-    rf"(?:{NO_NAME}\s+at\s+[A-Za-z0-9-]+\.[A-Za-z0-9-]|"
+    rf"(?:{NO_NAME}\s+at\s+[A-Za-z0-9-]+(?:\.|{DOT_WORD})[A-Za-z0-9-]|"
     rf"[A-Za-z0-9._%+-]+\s+at\s+(?!{MAIL_HOST})[A-Za-z0-9-]+\.[A-Za-z0-9-])"
 )
 #: A spelled at sign counts only between a name and a host with a dot, spelled or not.
@@ -134,10 +135,12 @@ DISGUISED_EMAIL = re.compile(
     rf"(?:{AT_WORD}|@)[A-Za-z0-9-]+(?:(?:{DOT_WORD}|\.)[A-Za-z0-9-]+)+",
     re.IGNORECASE,
 )
+#: Four numbers with dots between them, any of which may be spelled.
+DISGUISED_IP = re.compile(rf"(?<![\w.])[0-9]{{1,3}}(?:(?:{DOT_WORD}|\.)[0-9]{{1,3}}){{3}}(?!\w)", re.IGNORECASE)
 SPELLED_SIGN = re.compile(rf"(?P<at>{AT_WORD})|(?P<dot>{DOT_WORD})", re.IGNORECASE)
 #: Stands in every text that has a disguised address.
 SIGN_HINT = re.compile(
-    r"[\s\[({<](?:dot|punkt|point|punto)[\s\])}>]|[\[({<]\s*(?:at|@|arroba)\s*[\])}>]"
+    r"[\s\[({<](?:dot|punkt|point|punto)[\s\])}>]|[\[({<]\s*(?:at|@|arroba|\.)\s*[\])}>]"
     r"|\s(?:at|arroba)\s+[A-Za-z0-9-]+\.[A-Za-z0-9-]",
     re.IGNORECASE,
 )
@@ -197,11 +200,12 @@ def spell_out_digits(text: str) -> list[tuple[int, int, str]]:
 
 
 def spell_out_signs(text: str) -> list[tuple[int, int, str]]:
-    return [
-        (*m.span(), "@" if m["at"] else ".")
-        for found in DISGUISED_EMAIL.finditer(text)
-        for m in SPELLED_SIGN.finditer(text, *found.span())
-    ]
+    edits, done = [], 0
+    for found in sorted(m.span() for pattern in (DISGUISED_EMAIL, DISGUISED_IP) for m in pattern.finditer(text)):
+        for m in SPELLED_SIGN.finditer(text, max(done, found[0]), found[1]):
+            edits.append((*m.span(), "@" if m["at"] else "."))
+            done = m.end()
+    return edits
 
 
 def disguised(text: str) -> list[tuple[str, int, int]]:
@@ -274,13 +278,14 @@ def redacted(text: Column | str) -> Column:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """Documents with personal data replaced in ``text``, and ``n_chars`` to match.
+    """Documents with personal data replaced in ``text``, and ``n_chars`` to match where there is one.
 
     Rows, their other columns and null texts stay as they are.
     """
-    return docs.withColumn("text", redacted("text")).withColumn(
-        "n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    )
+    clean = docs.withColumn("text", redacted("text"))
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
 
 
 def joined_spans(spans: Column) -> Column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shingles import slices, token_hashes
+from .shingles import BREAK, runs, slices, token_hashes
 
 #: Labelled documents used at most; a quarter of them calibrate, the others count words.
 LABELLED = 40_000
@@ -51,22 +51,26 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     Keeps a list of candidate segments with the running total before and after each;
     a new positive score is joined to the last candidate that began lower and ended
-    lower.  Scores that are not positive only shift the total, so they are skipped.
+    lower.  Each candidate knows the last earlier one that began lower, so the search
+    passes over no candidate twice.  Scores that are not positive only shift the total,
+    so they are skipped.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
-    for k in np.flatnonzero(scores > 0):
-        start, left, right = int(k), float(totals[k]), float(totals[k + 1])
+    places = np.flatnonzero(scores > 0)
+    found: list[tuple[int, int, float, float, int]] = []
+    for k, before, after in zip(places.tolist(), totals[places].tolist(), totals[places + 1].tolist(), strict=True):
+        start, left = k, before
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= after:
                 break
-            start, left = found[j][0], found[j][2]
+            start, _, left, _, lower = found[j]
             del found[j:]
-        found.append((start, int(k) + 1, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+            j = lower
+        found.append((start, k + 1, left, after, j))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,6 +127,26 @@ def best_and_evidence(texts: pa.Array, model: ToxicityModel, base: float) -> Ite
             yield max(segments, default=0.0), int(b - a), sum(max(0.0, model.rate * s - chance) for s in segments)
 
 
+def passages_of(texts: pa.Array, model: ToxicityModel, base: float) -> Iterator[list[dict]]:
+    """Of each text: start and end, in code points, and score of the segments that chance does not explain."""
+    for data, offsets in slices(texts):
+        words, stems, bounds = cells(data, offsets)
+        scores = token_scores(model, words, stems, base)
+        starts, ends = runs(~BREAK[data], offsets)
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # before each byte
+        for first, a, b in zip(offsets[:-1], bounds[:-1], bounds[1:], strict=True):
+            chance = model.log_size + np.log(max(1, b - a))
+            yield [
+                {
+                    "start": int(characters[starts[a + start]] - characters[first]),
+                    "end": int(characters[ends[a + end - 1]] - characters[first]),
+                    "score": float(score),
+                }
+                for start, end, score in maximal_segments(scores[a:b])
+                if model.rate * score > chance
+            ]
+
+
 def extreme_values(best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
     """Rate and log size of the distribution of clean texts' best scores, by its moments."""
     if len(best) < 2 or best.std() == 0:
@@ -212,6 +236,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, base: float) -> DataFr
     return docs.withColumn("score", 1 / (1 + F.exp(-(constant + slope * F.log1p(found)))))
 
 
+def find_toxic_passages(docs: DataFrame, model: ToxicityModel, base: float) -> DataFrame:
+    """Add ``passages``: start and end, in code points, and score of each toxic passage of ``text``, in order.
+
+    They are the segments whose evidence makes up the document's score.  A null text has none."""
+    known = spark_broadcast(docs, (model, base))
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
+
+    def passages(texts: pa.Array) -> pa.Array:
+        return pa.array(passages_of(texts, *known.value), spans)
+
+    return docs.withColumn("passages", F.arrow_udf(passages, "array<struct<start:int,end:int,score:double>>")("text"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents never learnt from: a quarter, by a checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

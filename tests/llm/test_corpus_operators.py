@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -182,6 +183,41 @@ def test_personal_data_plain_and_disguised():
             assert privacy.redact(prose_at + rest) == prose_at + rest
 
 
+def test_personal_data_in_brackets_and_prose_with_spelled_dots():
+    # All identifiers here are made up for the test.
+    assert privacy.redact("ask john@example[.]com or 192[.]168[.]0[.]1 now") == "ask <EMAIL> or <IP> now"
+    for prose_dot in ("look at github dot com", "Meet me at noon dot sharp", "a [.] b", "rated 1 [.] 2"):
+        assert privacy.redact(prose_dot) == prose_dot
+
+
+def test_long_runs_take_seconds():
+    """A million digits, signs and letters in a row, which a pattern could try from every place."""
+    begin = time.monotonic()
+    for run in ("7", "7.", "7 ", "+7", "a@", "a ", "a.", "one ", "[.]"):
+        privacy.find_spans(run * (1_000_000 // len(run)))
+    draw = np.random.default_rng(0)
+    for scores in (np.where(np.arange(1_000_000) % 2, -2.0, 1.0), draw.normal(-0.1, 1, 1_000_000), np.ones(1_000_000)):
+        toxicity.maximal_segments(scores)
+    assert time.monotonic() - begin < 60
+
+
+def segments_by_definition(scores: list[float]) -> list[tuple[int, int]]:
+    """The best segment, then the same to its left and right."""
+    best = max(((sum(scores[a:b]), a - b, -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    a, b = best[3:]
+    shifted = [(a_ + b, b_ + b) for a_, b_ in segments_by_definition(scores[b:])]
+    return [*segments_by_definition(scores[:a]), (a, b), *shifted]
+
+
+def test_maximal_segments_match_their_definition():
+    pick = random.Random(4)
+    for _ in range(200):
+        scores = [pick.uniform(-3, 2) for _ in range(pick.randint(0, 25))]
+        assert [(a, b) for a, b, _ in toxicity.maximal_segments(np.array(scores))] == segments_by_definition(scores)
+
+
 def test_mix_meets_targets_to_the_word(docs, rows):
     found = mixture.mix_sources(docs).select("doc_id", "source", "mix.*").collect()
     assert len(found) == len(rows)
@@ -192,9 +228,19 @@ def test_mix_meets_targets_to_the_word(docs, rows):
     assert all(abs(words - target) <= 2 for (_, target), words in taken.items())
     total = sum(len((r[1] or "").split()) for r in rows)
     assert abs(sum(taken.values()) - 1.5 * total) <= 8
+
+
+def test_training_order_keeps_texts_whole(docs, rows):
     order = mixture.training_order(docs)
     assert order.columns == docs.columns
-    assert sum(len((r["text"] or "").split()) for r in order.collect()) == sum(taken.values())
+    read, largest, texts = Counter(), Counter(), {r[1] for r in rows}
+    for r in order.collect():
+        assert r["text"] in texts
+        read[r["source"]] += len(r["text"].split())
+    for r in rows:
+        largest[r[3]] = max(largest[r[3]], len((r[1] or "").split()))
+    targets = {r["source"]: r["mix"]["target"] for r in mixture.mix_sources(docs).collect()}
+    assert all(abs(read[source] - target) <= largest[source] / 2 + 2 for source, target in targets.items())
 
 
 def test_resharding_balances_bytes_and_keeps_every_document(spark, tmp_path):
@@ -281,6 +327,13 @@ def test_toxicity_ranks_held_out_documents(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, *toxicity.learn_toxicity(docs, labels)).collect()}
     assert all((scores[k] >= 0.3) == toxic(k) for k in range(400, 600))
     assert scores[900] == scores[901] < 0.3
+    passages = toxicity.find_toxic_passages(docs, *toxicity.learn_toxicity(docs, labels))
+    for r in passages.collect():
+        found = " ".join(r["text"][p["start"] : p["end"]] for p in r["passages"])
+        if r["doc_id"] < 600 and toxic(r["doc_id"]):
+            assert "grumpf" in found and len(found) <= len("grumpf you blarg grumpf")
+        else:
+            assert not found
 
 
 def test_licenses_are_named_and_prose_is_not(spark):
