@@ -222,25 +222,29 @@ RATING_FILE_MODELS = {
 
 
 def tune_rating_file_models(
-    spark: SparkSession, root: str, models=None, grids=None, quarantine: str | None = None
+    spark: SparkSession, root: str, models=None, grids=None, quarantine: str | None = None, parallelism: int = 4
 ) -> DataFrame:
     """The whole rating-file job: read, split, tune, refit, and compare on the test rows.
 
     ``models`` maps names to predictors, ``grids`` the names of those to tune to their
     settings (default: SVD and SVD++ over epochs x lr x reg).  Test rows take no part in
-    any choice."""
+    any choice.  Up to ``parallelism`` models are worked on at once."""
     models = models or RATING_FILE_MODELS
     grids = {"svd": SGD_GRID, "svdpp": SGD_GRID} if grids is None else grids
     held = rating_file_holdout(spark, root, quarantine or work_dir(spark, "rating_quarantine"))
     folds = held.where(F.col("split") == "train")
     train = folds.select("user", "item", "rating")
     test = held.where(F.col("split") == "test").select("user", "item", "rating")
-    rows = []
-    for name, model in models.items():
+
+    def judge(item):
+        name, model = item
         found = tuning.grid_search_cv(folds, model, grids[name]) if name in grids else None
         setting = found.grid[found.best] if found else {}
         error, n = metrics.rmse_value(model(train, test, **setting))
-        rows.append((name, setting.get("epochs"), setting.get("lr"), setting.get("reg"), found and found.scores[found.best], error, n))
+        return name, setting.get("epochs"), setting.get("lr"), setting.get("reg"), found and found.scores[found.best], error, n
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(judge, models.items()))
     return spark.createDataFrame(
         rows, "model string, n_epochs int, lr_all double, reg_all double, mean_cv_rmse double, test_rmse double, n_rows bigint"
     )
