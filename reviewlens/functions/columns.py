@@ -104,10 +104,6 @@ def md5_prefix(s) -> Column:
     return F.conv(F.substring(F.md5(_col(s)), 1, 8), 16, 10).cast("bigint")
 
 
-def unit_hash(*parts) -> Column:
-    """``md5_prefix`` of the parts joined with ``|``, divided by 2^32: a repeatable uniform in [0, 1)."""
-    return md5_prefix(F.concat_ws("|", *[_col(p) if not isinstance(p, (int, float)) else F.lit(str(p)) for p in parts])) / F.lit(TWO_TO_32)
-
 
 def is_missing(c, dtype: str) -> Column:
     """Null, or NaN for floating-point columns."""

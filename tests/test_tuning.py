@@ -43,6 +43,12 @@ def test_any_predictor_can_be_tuned(folds):
     assert found.scores[1] == found.scores[2] and found.best in (0, 1)
 
 
+def test_the_best_setting_is_the_first_with_the_lowest_score(spark):
+    best = lambda rows: [tuple(r) for r in metrics.best_params(spark.createDataFrame(rows, "grid_index int, rmse double")).collect()]
+    assert best([(0, None), (1, 0.9), (3, 0.5), (2, 0.5)]) == [(2, 0.5)]
+    assert best([(1, None), (0, None)]) == [(0, None)]
+
+
 def test_rating_files_keep_the_latest_rating_and_the_bad_lines(spark, scratch):
     """Invented lines: a pair rated again, spaces, missing and unreadable times, and bad lines."""
     lines = ["a,u,1.0,50", "a,u,2.0,40", " b , u ,3", "b,u,4,x", "c,u,5,9", "c,u,4,9", "", "d,u", "d,u,four,3"]
