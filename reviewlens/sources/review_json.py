@@ -126,3 +126,19 @@ def read_json_inferred(spark: SparkSession, lines: DataFrame, staging: str, line
     ``staging`` so inference and parsing run natively on the executors."""
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(staging)
     return spark.read.json(staging)
+
+
+def also_bought(lines: DataFrame) -> DataFrame:
+    """``asin``, ``title`` and ``also_bought`` of the last record of each product.
+
+    The links are the distinct strings in the list of that name in the field ``related``;
+    there are none where it has another form."""
+    ok, j = _single_object(F.col("line"), ["asin", "title", "related"], {}, LOOSE_JSON)
+    listed = F.try_variant_get(F.try_parse_json(j["related"]), "$.also_bought", "array<variant>")
+    texts = F.filter(listed, lambda x: F.schema_of_variant(x) == "STRING")
+    links = F.array_distinct(F.transform(texts, lambda x: F.variant_get(x, "$", "string")))
+    records = lines.where(ok & j["asin"].isNotNull()).select(
+        j["asin"].alias("asin"), F.struct("source_file", "line_no", j["title"].alias("title"), links.alias("links")).alias("r")
+    )
+    last = records.groupBy("asin").agg(F.max("r").alias("r"))
+    return last.select("asin", "r.title", F.coalesce("r.links", F.array().cast("array<string>")).alias("also_bought"))
