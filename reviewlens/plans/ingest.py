@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
-from ..operators.keyed import latest_first, latest_per_key, pick_per_key
+from ..operators.keyed import latest_first, null_key_filter, pick_per_key
 from ..operators.versions import compare_versions
 from ..schemas import CLEAN_SCHEMA, JOINED_COLUMNS, JOINED_SCHEMA, PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEW_KEY
 from ..session import work_dir
@@ -176,26 +176,30 @@ def load_joined_reviews(
     return spark.read.parquet(target)
 
 
-def merge_review_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Upsert delivered review lines into the stored review table.
-
-    Per key the latest unixReviewTime wins (null oldest).  On equal times a
-    delivered row beats a stored one, a later delivery (file, then line) beats an
-    earlier one, and among stored rows the smallest in the other columns wins.
-    Each side is first reduced to one candidate per key by a map-side combined
-    aggregation, then the two candidates are compared.
-    """
-    target = target or work_dir(spark, "merged_reviews")
-    stored = latest_per_key(base.reviews(spark, root).select(*REVIEW_COLUMNS), REVIEW_KEY)
-    delivered = review_deliveries(spark, root).where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull())
-    rest = [c for c in REVIEW_COLUMNS if c not in REVIEW_KEY]
-    newest = delivered.groupBy(*REVIEW_KEY).agg(
+def merged_reviews(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Stored and delivered reviews with one row per value of ``keys``; rows without an asin or a
+    reviewerID are left out.
+
+    The latest unixReviewTime wins (null oldest).  On equal times a delivered row beats a
+    stored one, a later delivery (file, then line) beats an earlier one, and among stored
+    rows the smallest in the other columns wins.  Each side is first reduced to one
+    candidate per key by a map-side combined aggregation, then the two are compared."""
+    stored = base.reviews(spark, root).select(*REVIEW_COLUMNS).where(null_key_filter(REVIEW_KEY))
+    stored = pick_per_key(stored, keys, [latest_first("unixReviewTime")])
+    delivered = review_deliveries(spark, root).where(null_key_filter(REVIEW_KEY))
+    rest = [c for c in REVIEW_COLUMNS if c not in keys]
+    newest = delivered.groupBy(*keys).agg(
         F.max(F.struct(F.col("unixReviewTime").alias("__t"), "source_file", "line_no", *rest)).alias("__d")
     )
-    newest = newest.select(*REVIEW_KEY, *[F.col(f"__d.{c}").alias(c) for c in rest])
+    newest = newest.select(*keys, *[F.col(f"__d.{c}").alias(c) for c in rest])
     both = stored.withColumn("__origin", F.lit(1)).unionByName(newest.withColumn("__origin", F.lit(0)))
-    merged = pick_per_key(both, REVIEW_KEY, [latest_first("unixReviewTime"), F.col("__origin")])
-    merged.select(*REVIEW_COLUMNS).sortWithinPartitions(*REVIEW_KEY).write.mode("overwrite").parquet(target)
+    return pick_per_key(both, keys, [latest_first("unixReviewTime"), F.col("__origin")]).select(*REVIEW_COLUMNS)
+
+
+def merge_review_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert delivered review lines into the stored review table: the latest version of each review stays."""
+    target = target or work_dir(spark, "merged_reviews")
+    merged_reviews(spark, root, REVIEW_KEY).sortWithinPartitions(*REVIEW_KEY).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
