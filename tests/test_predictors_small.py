@@ -71,3 +71,46 @@ def test_co_ratings_and_wide_matrix(spark, train):
     wide = explore.rating_matrix(train, "user", "item", "rating", items=["A", "E"]).collect()
     by_user = {r.user: (r.A, r.E) for r in wide}
     assert by_user["u4"] == (4.0, 5.0) and by_user["u1"] == (5.0, None)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Made-up ratings of one product by all users and of others by a few each."""
+    rows = [(f"u{u:03}", "hot", float(1 + u % 5)) for u in range(0, 120, 2)]
+    rows += [(f"u{u:03}", f"i{(u * step) % 40:02}", float(1 + (u * step) % 4)) for u in range(120) for step in (1, 7)]
+    return spark.createDataFrame(sorted(set(rows)), "user string, item string, rating double").dropDuplicates(["user", "item"])
+
+
+def most_similar(ratings, user, item, k):
+    """The neighbours of one pair, found by comparing the user with everyone."""
+    mine, found = ratings.get(user, {}), []
+    for other, theirs in ratings.items():
+        shared = mine.keys() & theirs.keys()
+        if other != user and item in theirs and shared:
+            far = sum((mine[i] - theirs[i]) ** 2 for i in shared) / len(shared)
+            found.append((-round(1 / (1 + far), 12), other))
+    return {other for _, other in sorted(found)[:k]}
+
+
+@pytest.mark.parametrize("busy", [None, 0, 3, 1000])
+def test_neighbours_are_the_same_however_many_items_are_busy(spark, crowded, busy):
+    ratings = {}
+    for r in crowded.collect():
+        ratings.setdefault(r.user, {})[r.item] = r.rating
+    wanted = [(f"u{u:03}", item) for u in range(1, 120, 6) for item in ("hot", "i05", "none")]
+    targets = spark.createDataFrame(wanted, "user string, item string")
+    got = {}
+    for r in predictors.neighbour_ratings(crowded, targets, 4, busy).collect():
+        got.setdefault((r.u, r["item"]), set()).add(r.v)
+    assert got == {(u, i): near for u, i in wanted if (near := most_similar(ratings, u, i, 4))}
+
+
+def test_raters_of_a_busy_item_are_not_all_paired(spark):
+    # Made-up ratings: 400 users rated one product, and each of 200 others shares an item with one of them.
+    rows = [(f"a{u}", "hot", 4.0) for u in range(400)] + [(f"{side}{u}", f"i{u}", 3.0) for u in range(200) for side in "ab"]
+    train = spark.createDataFrame(rows, "user string, item string, rating double")
+    targets = spark.createDataFrame([(f"b{u}", "hot") for u in range(200)], "u string, item string")
+    many = predictors.busy_items(train)
+    assert [r["item"] for r in many.collect()] == ["hot"]
+    found = predictors.neighbours(targets, train.join(many, "item", "left_anti"), train.join(many, "item", "left_semi"))
+    assert {(r.u, r.v) for r in found.collect()} == {(f"b{u}", f"a{u}") for u in range(200)} and found.count() == 200
