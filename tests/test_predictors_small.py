@@ -114,3 +114,7 @@ def test_raters_of_a_busy_item_are_not_all_paired(spark):
     assert [r["item"] for r in many.collect()] == ["hot"]
     found = predictors.neighbours(targets, train.join(many, "item", "left_anti"), train.join(many, "item", "left_semi"))
     assert {(r.u, r.v) for r in found.collect()} == {(f"b{u}", f"a{u}") for u in range(200)} and found.count() == 200
+
+
+def test_knn_baseline_with_busy_items_only(train, pairs):
+    assert _pred(predictors.knn_baseline_predict(train, pairs, busy=0)) == pytest.approx(3.350511, abs=1e-6)
