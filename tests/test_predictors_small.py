@@ -118,3 +118,7 @@ def test_raters_of_a_busy_item_are_not_all_paired(spark):
 
 def test_knn_baseline_with_busy_items_only(train, pairs):
     assert _pred(predictors.knn_baseline_predict(train, pairs, busy=0)) == pytest.approx(3.350511, abs=1e-6)
+
+
+def test_knn_with_means_with_busy_items_only(train, pairs):
+    assert _pred(predictors.knn_with_means_predict(train, pairs, busy=0)) == pytest.approx(3.989035, abs=1e-6)
