@@ -44,3 +44,14 @@ def test_codes_sort_like_values_and_lead_back_to_them(spark):
 def test_co_rating_pairs_count_shared_reviewers(matrix, rows_per_task):
     found = {(r.asin_a, r.asin_b): r.n_common for r in similarity.co_rating_pairs(matrix, rows_per_task).collect()}
     assert found == {pair: len(far) for pair, far in shared_ratings().items()}
+
+
+@pytest.mark.parametrize("rows_per_task", [4, 1000])
+def test_product_neighbors_are_the_most_similar_ones(matrix, rows_per_task):
+    near = defaultdict(list)
+    for (a, b), far in shared_ratings().items():
+        for own, other in ((a, b), (b, a)):
+            near[own].append((-round(1 / (1 + sum(far) / len(far)), 12), other, len(far)))
+    expected = {(own, rank): found[1:] for own, all_of in near.items() for rank, found in enumerate(sorted(all_of)[:5], 1)}
+    got = similarity.product_neighbors(matrix, 5, rows_per_task).collect()
+    assert {(r.asin, r["rank"]): (r.neighbor, r.n_common) for r in got} == expected
