@@ -122,3 +122,24 @@ def test_knn_baseline_with_busy_items_only(train, pairs):
 
 def test_knn_with_means_with_busy_items_only(train, pairs):
     assert _pred(predictors.knn_with_means_predict(train, pairs, busy=0)) == pytest.approx(3.989035, abs=1e-6)
+
+
+def test_slope_one_with_split_users(spark, crowded):
+    """Deviations in both directions, whatever the order of ids and however users are split."""
+    ratings = {}
+    for r in crowded.collect():
+        ratings.setdefault(r.user, {})[r.item] = r.rating
+
+    def expected(user, item):
+        mine, parts = ratings[user], []
+        for other in mine.keys() - {item}:
+            both = [r[item] - r[other] for r in ratings.values() if item in r and other in r]
+            parts += [sum(both) / len(both)] if both else []
+        mean = sum(mine.values()) / len(mine)
+        return min(5.0, max(1.0, mean + (sum(parts) / len(parts) if parts else 0.0)))
+
+    wanted = [(f"u{u:03}", item) for u in range(1, 120, 6) for item in ("hot", "i05", "i38")]
+    pairs = spark.createDataFrame(wanted, "user string, item string")
+    for size in (1, 1000):
+        got = {(r.user, r["item"]): r.prediction for r in predictors.slope_one_predict(crowded, pairs, size).collect()}
+        assert got == pytest.approx({pair: expected(*pair) for pair in wanted}, abs=1e-9)
