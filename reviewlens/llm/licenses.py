@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 #: Customary notices of each family, as they stand in files and on web pages.
 NOTICES = {
     "Apache-2.0": (
@@ -86,8 +88,6 @@ UNKNOWN = "unknown"
 COMMON = frozenset("a all and any are as be by following for has in into is it may not of on or or that the this to under use with work".split())
 #: Copies of each notice with words left out.
 VARIANTS = 24
-#: Documents whose paragraphs stand for ordinary text in training.
-ORDINARY = 500
 FEATURES = 1 << 12
 #: Part of ordinary paragraphs that may pass as a licence before templates are compared.
 FALSE_RATE = 0.0005
@@ -200,34 +200,43 @@ def featurizer() -> PipelineModel:
     return PipelineModel([*grams, *hashed, VectorAssembler(inputCols=[h.getOutputCol() for h in hashed], outputCol="features")])
 
 
-def train_classifier(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The fitted classifier, and the probability from which a family is believed."""
-    notices = templates(docs.sparkSession)
+def train_classifier(lines: DataFrame, wrapped: DataFrame, paragraphs: int) -> tuple[PipelineModel, float]:
+    """The fitted classifier, and the probability from which a family is believed.
+
+    It learns from the notices and from all ``lines`` (paragraphs with a telling word, the only
+    ones that it will see) that hold none.  ``wrapped`` has the notices that run over several
+    lines, and ``paragraphs`` is the number of all paragraphs.
+    """
+    notices = templates(lines.sparkSession)
     left_out = lambda word, i: F.pmod(F.xxhash64(word, i, "variant"), F.lit(10)) != 0
     licensed = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))).select(
         F.when(F.col("variant") == 0, F.col("words")).otherwise(F.filter("words", left_out)).alias("words"),
         F.col("number").cast("double").alias("label"),
+        F.lit(1).cast("long").alias("count"),
         F.lit(True).alias("learns"),
     )
-    # At most ORDINARY ids.
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(ORDINARY)
     known = notices.agg(F.collect_list("words").alias("notices"))
-    sample = docs.join(F.broadcast(chosen), "doc_id")
     # The lines of a wrapped notice are not ordinary text, nor is what follows its opening.
-    wrapped = wrapped_paragraphs(sample).select(F.col("doc_id").alias("owner"), F.col("line").alias("opening"), "last")
+    owned = wrapped.select(F.col("doc_id").alias("owner"), F.col("line").alias("opening"), "last")
     part = (F.col("doc_id") == F.col("owner")) & F.col("line").between(F.col("opening"), F.col("last") + WRAPPED_LINES)
-    ordinary = (
-        paragraphs_of(sample)
-        .join(wrapped, part, "left_anti")
+    ordinary = cut_lineage(
+        lines.join(owned, part, "left_anti")
+        .groupBy("words", (F.pmod(F.xxhash64("doc_id", "line"), F.lit(3)) != 0).alias("learns"))
+        .count()
         .join(F.broadcast(known))
         .where(~F.exists("notices", lambda notice: overlap(F.col("words"), notice) >= OVERLAP))
-        .select("words", F.lit(0.0).alias("label"), (F.pmod(F.xxhash64("words"), F.lit(3)) != 0).alias("learns"))
+        .select("words", F.lit(0.0).alias("label"), "count", "learns")
     )
-    # A few thousand short rows: many partitions would only add to each step of the fit.
-    rows = featurizer().transform(licensed.union(ordinary)).select("features", "label", "learns").repartition(2).cache()
-    model = LogisticRegression(regParam=0.001, maxIter=30, family="multinomial").fit(rows.where("learns"))
+    # Ordinary text weighs as much as all notices, however much of it there is.
+    share = licensed.count() / max(1, ordinary.agg(F.sum("count")).first()[0] or 0)
+    weight = F.when(F.col("label") == 0, F.col("count") * share).otherwise(1.0)
+    rows = featurizer().transform(licensed.union(ordinary)).select("features", "label", "count", "learns", weight.alias("weight")).cache()
+    model = LogisticRegression(regParam=0.001, maxIter=30, family="multinomial", weightCol="weight").fit(rows.where("learns"))
     sure = 1 - F.get(vector_to_array("probability"), F.lit(0))
-    doubt = model.transform(rows.where("not learns")).agg(F.percentile(sure, F.lit(1 - FALSE_RATE))).first()[0]
+    held_out = rows.where("not learns")
+    # Paragraphs without a telling word never pass, but count among those that may.
+    may_pass = FALSE_RATE * paragraphs / 3 / max(1, held_out.agg(F.sum("count")).first()[0] or 0)
+    doubt = model.transform(held_out).agg(F.percentile(sure, F.lit(max(0.0, 1 - may_pass)), F.col("count"))).first()[0]
     rows.unpersist()
     return PipelineModel([featurizer(), model]), max(0.5, doubt or 0.0)
 
@@ -240,11 +249,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     family is ``unknown`` where the model is sure of a licence but no notice of the
     predicted family confirms it.  Null and empty texts have no notices.
     """
-    classifier, cutoff = train_classifier(docs)
     telling = telling_words()
-    lines = paragraphs_of(docs.where(F.col("text").rlike(telling))).where(F.col("paragraph").rlike(telling))
-    lines = lines.withColumn("last", F.col("line"))
-    predicted = classifier.transform(lines.unionByName(wrapped_paragraphs(docs))).select(
+    lines = cut_lineage(paragraphs_of(docs.where(F.col("text").rlike(telling))).where(F.col("paragraph").rlike(telling)))
+    wrapped = cut_lineage(wrapped_paragraphs(docs))
+    worded = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")))
+    paragraphs = docs.where("text is not null").agg(F.sum(worded)).first()[0] or 0
+    classifier, cutoff = train_classifier(lines, wrapped, paragraphs)
+    predicted = classifier.transform(lines.withColumn("last", F.col("line")).unionByName(wrapped)).select(
         "doc_id", "line", "last", "paragraph", "words",
         F.col("prediction").cast("int").alias("number"),
         (1 - F.get(vector_to_array("probability"), F.lit(0))).alias("probability"),

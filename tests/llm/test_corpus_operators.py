@@ -356,6 +356,21 @@ def test_licenses_are_told_apart_by_their_own_words(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_license_classifier_learns_from_every_document(spark, monkeypatch):
+    learned = []
+
+    class Watched(licenses.LogisticRegression):
+        def fit(self, rows):
+            learned.append(rows.where("label = 0").count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(licenses, "LogisticRegression", Watched)
+    # A third of the paragraphs is held out.
+    texts = [(k, f"the licence plate of car {k} is new") for k in range(900)]
+    assert licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert 540 < learned[0] < 660
+
+
 def test_wrapped_licenses_are_named(spark):
     wrapped = {
         500: (
