@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
@@ -23,8 +23,6 @@ ALLOW, BLOCK = "allow", "block"
 SUPPORT = 0.001
 #: Share of the URLs with a combination that must have its verdict.
 CONFIDENCE = 0.8
-#: Tokens of a URL that combine with each other when rules are mined: its rarest frequent ones.
-COMBINED = 10
 
 
 class ListedRule(NamedTuple):
@@ -77,20 +75,18 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def transactions(urls: DataFrame, support: float) -> DataFrame:
-    """``items`` of each URL: its rarest frequent tokens, and its verdict behind an equals sign if it has one."""
+    """``items`` of each URL: its frequent tokens, and its verdict behind an equals sign if it has one.
+
+    Combinations double with each token, so the last token stands for all that occur in the same URLs.
+    """
     sets = cut_lineage(urls.groupBy("tokens", "verdict").count())
     total = sets.agg(F.sum("count")).first()[0] or 0
     each = sets.withColumn("token", F.explode("tokens"))
-    frequent = each.groupBy("token").agg(F.sum("count").alias("uses")).where(F.col("uses") >= support * total)
-    rank = F.row_number().over(Window.partitionBy("tokens", "verdict").orderBy("uses", "token"))
+    where = F.sum(F.xxhash64("tokens", "verdict").cast("decimal(38,0)"))
+    uses = each.groupBy("token").agg(F.sum("count").alias("uses"), where.alias("where")).where(F.col("uses") >= support * total)
+    frequent = uses.groupBy("uses", "where").agg(F.max("token").alias("token")).select("token")
     items = F.array_compact(F.array_append(F.collect_list("token"), F.concat(F.lit("="), F.col("verdict"))))
-    chosen = (
-        each.join(frequent, "token")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= COMBINED)
-        .groupBy("tokens", "verdict", "count")
-        .agg(items.alias("items"))
-    )
+    chosen = each.join(frequent, "token").groupBy("tokens", "verdict", "count").agg(items.alias("items"))
     # One row for each URL again, in two steps, so that no task writes out a common set alone.
     block = 10_000
     blocks = chosen.select("items", "count", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(block))).alias("first"))
@@ -103,7 +99,8 @@ def mine_rules(urls: DataFrame, support: float = SUPPORT, confidence: float = CO
 
     Returns ``token`` (the rarest of a rule's tokens), ``tokens``, ``verdict``,
     ``confidence`` and ``support``.  A rule is left out where some of its tokens make a
-    rule with the same verdict that is as sure.
+    rule with the same verdict that is as sure.  Of tokens that occur in the same URLs
+    only the last one is named.
     """
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(transactions(urls, support))
     verdict = F.col("consequent")[0]

@@ -186,3 +186,12 @@ def test_mined_rules_match_plain_counts(spark):
         (tuple(sorted(t)), v): c for (t, v), c in sure.items() if not any(o < t and w == v and d >= c for (o, w), d in sure.items())
     }
     assert found == pytest.approx(minimal)
+
+
+def test_rules_combine_all_tokens_of_long_urls(spark):
+    names = "abcdefghijkl"
+    sets = [(list(names), "block")] * 5 + [([c], "allow") for c in names for _ in range(6 if c in "kl" else 3)]
+    sets += [([f"p{k:02}" for k in range(40)], "block")] * 10
+    table = spark.createDataFrame(sets, "tokens array<string>, verdict string")
+    found = {tuple(r["tokens"]) for r in url_filters.mine_rules(table, support=0.05, confidence=0.8).collect()}
+    assert found == {(a, b) for a in names for b in names if a < b} | {("p39",)}
