@@ -1,13 +1,12 @@
 """Join of documents whose sets of five-word shingles are alike, by a MinHash LSH forest.
 
 Equal texts form one class and are compared once.  Each class has a MinHash
-signature, cut into paths, one for each tree of the forest.  Sorting a tree's paths
-lays out its prefix trie: the longer the prefix two classes share, the closer they
-lie.  Each class is linked with its neighbours there.  The prefix that they must
-share begins at the full path and is shortened until the trees together reach the
-target recall at the threshold.
+signature, cut into paths, one for each tree of the forest.  Classes that share a
+prefix of a path form a bucket.  The prefix begins at the full path and is shortened
+until the trees together reach the target recall at the threshold.
 
-Links whose signatures are too unlike are dropped; those left tie classes into
+Within a bucket, classes are tied together so that no two with signatures as like as
+the threshold asks stay apart, however many lie between them.  Tied classes are
 candidate groups, and within each group every pair is verified on its full shingle
 sets.  Groups are verified in blocks of bounded size, however large they are.
 """
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -31,8 +30,10 @@ RECALL = 0.995
 TREES = 16
 #: Hashes in a path, the longest prefix that can be shared.
 DEPTH = 8
-#: Neighbours on each side that a class is linked with in a tree.
-NEIGHBOURS = 2
+#: How far the part of equal hashes in two signatures may lie below the likeness of their texts.
+MARGIN = 0.15
+#: Share of hashes by which a class may differ from another that stands for it in a bucket.
+SPREAD = 0.1
 #: Classes in a block.  Two blocks are compared at a time.
 BLOCK = 256
 #: Shingles compared at a time.
@@ -66,55 +67,80 @@ def shingle_bytes(texts: pa.Array) -> pa.Array:
     return pa.array(sets, pa.binary())
 
 
-def neighbours(shared: int):
-    """Link rows that are near each other in the order of their paths and share a prefix."""
+def neighbours(apart: float, spread: float):
+    """Tie the rows of each bucket together that differ in up to ``apart`` of their sketch.
+
+    Rows come sorted by ``bucket``.  A row within ``spread`` of an earlier one is not kept to
+    meet later ones: that one stands for it, and rows meet it at up to ``apart + spread``.
+    Ties are rows ``a``, ``b``, no more than join the bucket's parts.  Rows kept of the first
+    and last bucket, which may go on in another partition, are returned without ``b``.
+    """
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+        bucket, names, parts, kept, first = None, [], np.zeros(0, int), None, True
+
+        def border() -> pd.DataFrame:
+            return pd.DataFrame({"a": names, "b": None, "bucket": bucket, "sketch": [k.tobytes() for k in kept]})
+
         for batch in batches:
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            prefix = rows["path"].str[: 4 * shared]
-            for k in range(1, NEIGHBOURS + 1):
-                near = (prefix == prefix.shift(k)) & (rows["tree"] == rows["tree"].shift(k))
-                yield pd.DataFrame({"a": rows["class"][near], "b": rows["class"].shift(k)[near]})
-            tail = rows.tail(NEIGHBOURS)
+            if batch.empty:
+                continue
+            keys, classes = batch["bucket"].to_numpy(), batch["class"].to_numpy()
+            rows = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(len(batch), -1)
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(starts, append=len(keys))
+            # Buckets of one row have nothing to tie, unless they go on before or after the batch.
+            several = sizes > 1
+            several[[0, -1]] = True
+            ties = []
+            for start, size in zip(starts[several].tolist(), sizes[several].tolist(), strict=True):
+                if keys[start] != bucket:
+                    if bucket is not None and first:
+                        yield border()
+                        first = False
+                    bucket, names, parts, kept = keys[start], [], np.zeros(0, int), rows[:0]
+                for row in range(start, start + size):
+                    far = (kept != rows[row]).mean(axis=1)
+                    near = far <= apart + spread
+                    met, at = np.unique(parts[near], return_index=True)
+                    ties += [(classes[row], names[k]) for k in np.flatnonzero(near)[at]]
+                    part = met[0] if len(met) else len(names)
+                    parts[np.isin(parts, met)] = part
+                    if not (far <= spread).any():
+                        names.append(classes[row])
+                        parts = np.append(parts, part)
+                        kept = np.concatenate([kept, rows[row : row + 1]])
+            yield pd.DataFrame(ties, columns=["a", "b"]).assign(bucket=0, sketch=None)
+        if bucket is not None:
+            yield border()
 
     return link
 
 
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """The part of two signatures that is equal, which estimates the Jaccard similarity."""
-    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
-    return pa.array(((np.frombuffer(x, "u4") == np.frombuffer(y, "u4")).mean() for x, y in pairs), pa.float64())
+def sketch_bytes(signature: pa.Array) -> pa.Array:
+    """The last byte of each hash: as many are equal as in the signatures, but for one in 256 by chance."""
+    return pa.array((s[3::4] for s in signature.to_pylist()), pa.binary())
 
 
 def candidate_groups(classes: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """``node`` and ``component`` of the classes that the forest ties to others.
-
-    A border between two sorted partitions hides a neighbour in one tree only; the
-    pair has the other trees to meet in.
-    """
+    """``node`` and ``component`` of the classes that the forest ties to others."""
     shared = prefix_length(threshold, recall)
-    paths = classes.where("signature is not null").select(
-        F.col("class"),
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(TREES - 1)),
-                lambda t: F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * DEPTH)),
-            )
-        ).alias("tree", "path"),
+    prefix = lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * shared)))
+    rows = (
+        classes.where("signature is not null")
+        .select("class", "signature", F.arrow_udf(sketch_bytes, "binary")("signature").alias("sketch"))
+        .select("class", "sketch", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), prefix)).alias("bucket"))
     )
-    links = (
-        paths.repartitionByRange("tree", "path")
-        .sortWithinPartitions("tree", "path", "class")
-        .mapInPandas(neighbours(shared), "a string, b string")
-        .distinct()
+    apart, columns = 1 - threshold + MARGIN, "a string, b string, bucket long, sketch binary"
+    # Large buckets are dealt to several partitions; what these keep of them meets afterwards.
+    met = cut_lineage(
+        rows.repartitionByRange("bucket", "class")
+        .sortWithinPartitions("bucket", "class")
+        .mapInPandas(neighbours(apart, SPREAD), columns)
     )
-    signature = lambda end: classes.select(F.col("class").alias(end), F.col("signature").alias(f"signature_{end}"))
-    alike = F.arrow_udf(likeness, "double")("signature_a", "signature_b")
-    # A pair at the threshold may have to be met through a third class, at up to twice the distance.
-    close = links.join(signature("a"), "a").join(signature("b"), "b").where(alike >= 2 * threshold - 1 - 0.05)
-    return connected_components(close.select("a", "b"))
+    borders = met.where("b is null").select(F.col("a").alias("class"), "bucket", "sketch")
+    across = borders.repartition("bucket").sortWithinPartitions("bucket", "class").mapInPandas(neighbours(apart + 2 * SPREAD, 0.0), columns)
+    return connected_components(met.unionByName(across).where("b is not null").select("a", "b"))
 
 
 def verify_blocks(threshold: float):

@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,29 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
+def test_no_pair_in_a_bucket_is_kept_apart_by_rows_between():
+    pick = np.random.default_rng(4)
+    seeds = pick.integers(0, 256, (12, 128), np.uint8)
+    rows = seeds[pick.integers(0, 12, 90)].copy()
+    for row in rows:
+        row[: pick.integers(0, 40)] = pick.integers(0, 256)
+    table = pd.DataFrame({"class": [f"{k:02}" for k in range(90)], "bucket": [1] * 5 + [2] * 80 + [3] * 5, "sketch": [r.tobytes() for r in rows]})
+    # The large bucket lies in three partitions, in several batches each.
+    found = pd.concat(
+        out for a, b in ((0, 30), (30, 60), (60, 90)) for out in near_duplicates.neighbours(0.2, 0.05)(table[k : k + 7][: b - k] for k in range(a, b, 7))
+    )
+    borders = found[found["b"].isna()].rename(columns={"a": "class"}).drop(columns="b").sort_values("bucket")
+    across = pd.concat(near_duplicates.neighbours(0.3, 0.0)(iter([borders])))
+    label = {name: name for name in table["class"]}
+    for a, b in pd.concat([found, across])[["a", "b"]].dropna().itertuples(index=False):
+        old, new = label[a], label[b]
+        label = {name: new if own == old else own for name, own in label.items()}
+    names, bucket = table["class"].tolist(), table["bucket"].tolist()
+    near = [(a, b) for a in range(90) for b in range(a) if bucket[a] == bucket[b] and (rows[a] != rows[b]).mean() <= 0.2]
+    assert near and all(label[names[a]] == label[names[b]] for a, b in near)
+    assert len(set(label.values())) > 3
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     texts = sorted({r[1] or "" for r in rows})
     sets = [shingles(t) for t in texts]
