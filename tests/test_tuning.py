@@ -37,6 +37,16 @@ def test_side_by_side_fits_equal_single_ones(folds, model):
     assert found.best == min(range(4), key=lambda p: (found.scores[p], p))
 
 
+def test_large_grids_are_fitted_in_parts_with_the_same_scores(folds, monkeypatch):
+    fitted, fit = [], factorization.sgd_fit
+    monkeypatch.setattr(factorization, "sgd_fit", lambda train, settings, *a, **b: fitted.append(len(settings)) or fit(train, settings, *a, **b))
+    together = tuning.grid_search_cv(folds, factorization.svdpp_predict, GRID)
+    monkeypatch.setattr(tuning, "SIDE_BY_SIDE_RATINGS", 1)
+    apart = tuning.grid_search_cv(folds, factorization.svdpp_predict, GRID)
+    assert fitted == [6, 3, 3]
+    assert apart.scores == pytest.approx(together.scores, abs=1e-12) and apart.best == together.best
+
+
 def test_any_predictor_can_be_tuned(folds):
     grid = [{"epochs": 5, "reg_u": r} for r in (1.0, 15.0, 15.0)]
     found = tuning.grid_search_cv(folds, predictors.baseline_predict, grid)
