@@ -96,10 +96,13 @@ def _texts(df: DataFrame, change) -> DataFrame:
     return df.withColumns({c: F.when(df[c].startswith("\\"), change(df[c])).otherwise(df[c]) for c in names})
 
 
-def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV that reads back unchanged with ``read_clean_csv``."""
+def write_clean_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write headed CSV that reads back unchanged with ``read_clean_csv``.
+
+    Texts may hold line breaks, so each file is read by one task.  Files of at most
+    ``rows_per_file`` rows keep such a task small."""
     escaped = _texts(df, lambda c: F.concat(F.lit("\\"), c))
-    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -48,6 +48,13 @@ def test_csv_keeps_texts_that_look_like_the_null_marker(spark, tmp_path):
     assert found == rows.orderBy("n").collect()
 
 
+def test_csv_of_one_large_partition_is_written_as_several_files(spark, tmp_path):
+    rows = spark.createDataFrame([(k, f"line\n{k}") for k in range(25)], "n int, t string").coalesce(1)
+    write_clean_csv(rows, str(tmp_path / "out"), rows_per_file=10)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+    assert read_clean_csv(spark, str(tmp_path / "out"), rows.schema).orderBy("n").collect() == rows.orderBy("n").collect()
+
+
 def test_unreadable_table_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
     assert _committed(spark, str(tmp_path / "none"), 3, "a string").count() == 0
     (tmp_path / "table" / "batch_id=1").mkdir(parents=True)
