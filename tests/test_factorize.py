@@ -160,3 +160,15 @@ def test_recommend_from_table_uses_raw_ids_and_titles(spark):
         assert [k for k, _ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
         scores = [s for _, s in ranked]
         assert all(a >= b for a, b in zip(scores, scores[1:]))
+
+
+def test_compared_models_give_up_their_disk_one_by_one(spark, monkeypatch):
+    rows = [(f"u{u}", f"i{(u * k) % 7}", float(1 + (u + k) % 5)) for u in range(20) for k in (1, 2, 3)]
+    ratings = spark.createDataFrame(rows, "user string, item string, rating double").dropDuplicates(["user", "item"])
+    freed = []
+    monkeypatch.setattr(factorize, "train_and_test", lambda *_: (ratings, ratings))
+    monkeypatch.setattr(factorize, "free_unused", freed.append)
+    models = {name: factorize.RECOMMENDERS[name] for name in ("baseline", "normal")}
+    found = factorize.compare_recommenders(spark, "", models).collect()
+    assert {r["model"]: r["n_rows"] for r in found} == dict.fromkeys(models, ratings.count())
+    assert len(freed) == 2
