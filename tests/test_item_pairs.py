@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from reviewlens.operators import encoding, similarity
@@ -55,3 +56,17 @@ def test_product_neighbors_are_the_most_similar_ones(matrix, rows_per_task):
     expected = {(own, rank): found[1:] for own, all_of in near.items() for rank, found in enumerate(sorted(all_of)[:5], 1)}
     got = similarity.product_neighbors(matrix, 5, rows_per_task).collect()
     assert {(r.asin, r["rank"]): (r.neighbor, r.n_common) for r in got} == expected
+
+
+@pytest.mark.parametrize("held", [1, 50, 10_000])
+def test_neighbors_do_not_depend_on_how_many_pairs_are_held_at_once(monkeypatch, held):
+    monkeypatch.setattr(similarity, "PAIRS", held)
+    rated = defaultdict(list)
+    for user, item, rating in ROWS:
+        rated[user].append({"code": int(item[1:]), "rating": rating})
+    lists = pa.array(list(rated.values()))
+    batches = [pa.RecordBatch.from_arrays([part, part], ["own", "others"]) for part in (lists[:7], lists[7:])]
+    (found,) = similarity.most_similar(40, 30)(iter(batches))
+    got = {(f"p{r['own']:02}", f"p{r['other']:02}"): (r["sim"], r["n_common"]) for r in found.to_pylist()}
+    expected = {pair: (pytest.approx(1 / (1 + sum(far) / len(far))), len(far)) for pair, far in shared_ratings().items()}
+    assert got == expected | {(b, a): found for (a, b), found in expected.items()}
