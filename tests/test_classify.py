@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,24 @@ def test_fitted_classifiers_obey_laws(spark):
     assert by[("random_forest", "micro avg")].precision >= majority - 0.02
     for m in ("logistic_regression", "random_forest"):
         assert by[(m, "micro avg")].support == support
+
+
+def test_tasks_weigh_a_bounded_number_of_whole_reviews(spark, scratch, monkeypatch):
+    """Made-up reviews; all terms of one are weighed together, however many tasks there are."""
+    monkeypatch.setattr(classify, "REVIEWS_PER_TASK", 4)
+    columns = "reviewerID string, asin string, reviewerName string, helpful string, reviewText string, overall double"
+    columns += ", summary string, unixReviewTime timestamp, reviewTime string"
+    at = datetime(2014, 1, 1)
+    rows = [(f"u{k}", "a", "n", "[0,0]", "the tent " + "tall " * k + "wet", float(1 + k % 5), "s", at, "01 1, 2014") for k in range(22)]
+    tables = {
+        "reviews": (rows, columns),
+        "products": ([("a", "t", 1.0, "b", "[['c']]")], "asin string, title string, price double, brand string, categories string"),
+        "stop_words": ([("the",)], "word string"),
+    }
+    for name, (content, schema) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{scratch}/{name}.parquet")
+    weights = classify.text_data(spark, scratch).weights
+    by_review = weights.withColumn("task", F.spark_partition_id()).groupBy("reviewerID")
+    found = by_review.agg(F.count_distinct("task").alias("tasks"), F.sum(F.col("weight") ** 2).alias("norm")).collect()
+    assert weights.rdd.getNumPartitions() == 6 and len(found) == 22
+    assert all(r.tasks == 1 and r.norm == pytest.approx(1) for r in found)
